@@ -63,7 +63,7 @@ SELECT DISTINCT seq, "partition", "offset", key, value, created_at, appended_at
 
 COMPACT_LATEST_PER_KEY_SQL = """
 WITH rec AS (SELECT DISTINCT seq, key, value, appended_at FROM topic_messages WHERE key IS NOT NULL),
-win AS (SELECT key, arg_max(value, seq) AS value, max(seq) AS seq, arg_max(appended_at, seq) AS appended_at
+win AS (SELECT key, arg_max_null(value, seq) AS value, max(seq) AS seq, arg_max(appended_at, seq) AS appended_at
         FROM rec GROUP BY key)
 SELECT key, value, seq, appended_at FROM win WHERE value IS NOT NULL"""
 

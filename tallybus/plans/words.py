@@ -196,3 +196,6 @@ TOP_WORDS_JSON_SQL = "WITH" + _TOKENS_CTE.format(cols="value") + """,
 top AS (SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(t) AS word FROM tok)
         GROUP BY word ORDER BY count DESC, word LIMIT 10)
 SELECT coalesce(to_json(list({'word': word, 'count': count} ORDER BY count DESC, word)), '[]')::VARCHAR AS body FROM top"""
+
+WORD_STREAM_SQL = "WITH" + _TOKENS_CTE.format(cols="key, value") + """
+SELECT seq, unnest(range(len(t)))::BIGINT AS pos, key, unnest(t) AS value FROM tok WHERE len(t) > 0"""
