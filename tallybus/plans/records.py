@@ -91,3 +91,21 @@ PRODUCER_RETRY_GROUPS_SQL = """
 WITH rec AS (SELECT DISTINCT seq, key, value, created_at FROM topic_messages)
 SELECT key, value, created_at, min(seq) AS first_seq, count(*)::BIGINT AS copies
 FROM rec GROUP BY key, value, created_at HAVING count(*) >= 2"""
+
+
+def publish_roundtrip(spark: SparkSession, base_dir: str, topic_folder: str | None = None) -> DataFrame:
+    """Append every record to a topic folder, then read the whole folder back.
+
+    The folder never holds a seq twice; a folder owned by a streaming writer
+    is refused.
+    """
+    from tallybus.session import new_run_dir
+    from tallybus.sources.topics import publish, scan_topic
+
+    folder = topic_folder or new_run_dir(spark, "published-topic")
+    publish(topic_records(spark, base_dir, "key", "value"), folder)
+    return scan_topic(spark, folder).select("seq", "key", "value")
+
+
+PUBLISH_ROUNDTRIP_SQL = """
+SELECT DISTINCT seq, key, value FROM topic_messages"""
