@@ -120,9 +120,12 @@ def running_counts(records: DataFrame, seq_bucket_width: int = 1 << 16) -> DataF
     rows are shuffled once.  A (word, range) group never exceeds the tokens of
     ``seq_bucket_width`` records.
     """
-    occ = split_words(records, keep=("seq",)).withColumn(
-        "__b", F.floor(F.col("seq") / F.lit(seq_bucket_width)).cast("bigint")
-    )
+    # Exact floor division in long arithmetic; coalesce makes the key non-null,
+    # so no null filter is inferred on one branch only and both branches share
+    # the deduplicating exchange.
+    width = int(seq_bucket_width)
+    bucket = F.coalesce(F.expr(f"(seq - pmod(seq, {width})) div {width}"), F.lit(0).cast("bigint"))
+    occ = split_words(records, keep=("seq",)).withColumn("__b", bucket)
     per_range = occ.groupBy("word", "__b").agg(F.count(F.lit(1)).alias("__n"))
     offsets = per_range.withColumn(
         "__off",
