@@ -33,12 +33,11 @@ def latest_per_key(records: DataFrame) -> DataFrame:
 
 def key_counts(records: DataFrame) -> DataFrame:
     """Records per key (null keys as one row) and each key's share of all."""
-    total = records.agg(F.count(F.lit(1))).scalar()
-    return (
-        records.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("records"))
-        .withColumn("share", F.col("records").cast("double") / total)
-    )
+    grouped = records.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    # The total is summed from the grouped rows; the scalar subquery repeats the
+    # group-by's plan, so Spark reuses its exchange instead of re-reading the topic.
+    total = grouped.agg(F.sum("records")).scalar()
+    return grouped.withColumn("share", F.col("records").cast("double") / total)
 
 
 def partition_summary(rows: DataFrame) -> DataFrame:

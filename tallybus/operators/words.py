@@ -96,10 +96,14 @@ def lookup_counts(probes: DataFrame, counts: DataFrame, word_col: str = "word")
     """Attach the exact count of each probe's word, 0 when never counted.
 
     The probe is compared as given (no trimming or case folding); a null probe
-    matches nothing.  The join is an ordinary equi-join so Spark can broadcast
-    whichever side is small or shuffle both when neither is.
+    matches nothing.  The counts are first cut down to the probed words with a
+    semi-join (which Spark broadcasts when the distinct probe words are small),
+    so a small probe set never shuffles the whole vocabulary; the probes then
+    join the few surviving counts.
     """
-    found = counts.select(F.col("word").alias("__w"), F.col("count").alias("__c"))
+    wanted = probes.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull()).distinct()
+    hits = counts.join(wanted, "word", "left_semi")
+    found = hits.select(F.col("word").alias("__w"), F.col("count").alias("__c"))
     joined = probes.join(found, probes[word_col] == found["__w"], "left")
     return joined.withColumn("count", F.coalesce(F.col("__c"), F.lit(0)).cast("bigint")).drop("__w", "__c")
 
