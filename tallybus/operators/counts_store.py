@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybus.streaming.core import subfolders
+from tallybus.sources.files import subfolders
 
 COUNTS_SCHEMA = "word string, count bigint"
 
@@ -38,10 +38,6 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/data/v={commits[-1][0]}").select("word", "count")
 
 
-def merged_batches(spark: SparkSession, root: str) -> set[int]:
-    return {b for _, b in _committed(spark, root)}
-
-
 def merge_increment(spark: SparkSession, root: str, increment: DataFrame, batch_id: int) -> bool:
     """Upsert ``increment`` (word, count) into the store; False if already merged.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybus.operators import chat as C
 from tallybus.operators import words as W
-from tallybus.plans.common import write_table
 from tallybus.session import new_run_dir
 from tallybus.sources.tables import read_table
 from tallybus.sources.topics import publish
@@ -59,11 +58,6 @@ def chat_ingest(
     return spark.read.parquet(folder).select("line_id", "key", "value")
 
 
-def landed_chat_records(records: DataFrame, label: str = "chat-topic") -> DataFrame:
-    """Write already-built chat records once and read them back."""
-    return write_table(records, label)
-
-
 # Reference SQL (DuckDB dialect) stating the same results; the tests compare.
 
 _CHAT_TOKENS_CTE = """

@@ -100,10 +100,17 @@ def stream_windowed_word_counts(spark: SparkSession, base_dir: str, run_folder:
     return state.select(F.col("window.start").alias("window_start"), "word", "count")
 
 
-def stream_running_word_counts(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
-    """A count update for every word occurrence, totals carried in state."""
+def stream_running_word_counts(
+    spark: SparkSession, base_dir: str, run_folder: str | None = None, max_files_per_trigger: int = 8
+) -> DataFrame:
+    """A count update for every word occurrence, totals carried in state.
+
+    A word's occurrences within one micro-batch are numbered by one task, so
+    each trigger reads at most ``max_files_per_trigger`` new files.
+    """
     root = _root(spark, run_folder, "running-word-counts")
-    _file_sink(C.running_count_updates(_topic(spark, base_dir, "value")), root, "running_word_counts")
+    topic = _topic(spark, base_dir, "value", max_files_per_trigger=max_files_per_trigger)
+    _file_sink(C.running_count_updates(topic), root, "running_word_counts")
     return spark.read.schema(C.RUNNING_SCHEMA).parquet(f"{root}/sink")
 
 

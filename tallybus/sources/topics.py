@@ -13,29 +13,8 @@ therefore refuses those folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-#: Schema of the landed plain-message topic.
-TOPIC_MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("appended_at", T.TimestampType()),
-    ]
-)
-
-#: Schema of a plain message as a publisher sends it.
-MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
+from tallybus.sources.files import exists
 
 
 def distinct_records(df: DataFrame, *cols: str, id_col: str = "seq") -> DataFrame:
@@ -52,17 +31,7 @@ def distinct_records(df: DataFrame, *cols: str, id_col: str = "seq") -> DataFram
 
 
 def _is_stream_owned(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_spark_metadata")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
-
-def _folder_exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    return exists(spark, f"{folder.rstrip('/')}/_spark_metadata")
 
 
 def publish(df: DataFrame, folder: str, id_col: str = "seq") -> None:
@@ -73,10 +42,10 @@ def publish(df: DataFrame, folder: str, id_col: str = "seq") -> None:
     twice.  A folder owned by a streaming writer is refused.
     """
     spark = df.sparkSession
-    if _folder_exists(spark, folder) and _is_stream_owned(spark, folder):
+    if exists(spark, folder) and _is_stream_owned(spark, folder):
         raise ValueError(f"{folder} is owned by a streaming writer; publish to another folder")
     fresh = distinct_records(df, id_col=id_col)
-    if _folder_exists(spark, folder):
+    if exists(spark, folder):
         try:
             held = spark.read.parquet(folder).select(id_col)
         except Exception:  # an existing but empty folder has no files to read
@@ -89,25 +58,3 @@ def publish(df: DataFrame, folder: str, id_col: str = "seq") -> None:
 def scan_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Read a whole topic folder as a batch."""
     return spark.read.parquet(folder)
-
-
-def stream_topic(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Read a topic folder as a stream from its earliest file.
-
-    ``file_glob`` restricts the files read (e.g. one table's file in a folder
-    that holds several); ``max_files_per_trigger`` bounds each micro-batch.
-    """
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-

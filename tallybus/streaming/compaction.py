@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybus.streaming.core import subfolders
+from tallybus.sources.files import subfolders
 
 TABLE_SCHEMA = "key string, value string, seq bigint, appended_at timestamp"
 

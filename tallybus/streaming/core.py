@@ -12,33 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallybus.sources.files import is_folder, subfolders
 from tallybus.sources.tables import table_path
 
 
-def hadoop_fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def exists(spark: SparkSession, folder: str) -> bool:
-    path, fs = hadoop_fs(spark, folder)
-    return bool(fs.exists(path))
-
-
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the sub-folders of ``folder`` (empty when it does not exist)."""
-    path, fs = hadoop_fs(spark, folder)
-    if not fs.exists(path):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    p, fs = hadoop_fs(spark, path)
-    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
-
-
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as a stream, with the schema declared up front.
 
@@ -55,14 +32,6 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read every Parquet file appended to ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 def batch_writer(folder: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each micro-batch to its own sub-folder."""
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybus.streaming.core import batch_writer, exists, read_batches, run_until_caught_up
+from tallybus.sources.files import exists
+from tallybus.streaming.core import batch_writer, read_batches, run_until_caught_up
 
 DELIVERY_SCHEMA = T.StructType(
     [

@@ -9,7 +9,7 @@ from tallybus.plans import chat as PC
 from tallybus.plans import records as PR
 from tallybus.plans import streams as S
 from tallybus.plans import words as PW
-from tallybus.streaming.core import subfolders
+from tallybus.sources.files import subfolders
 
 SQL_STREAMS = [
     ("word_count_stream", PW.WORD_COUNTS_SQL),
