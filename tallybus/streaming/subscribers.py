@@ -36,14 +36,14 @@ def saved_start(spark: SparkSession, group_folder: str, joined_at: dt.datetime)
     return spark.read.parquet(marker).collect()[0]["start"]
 
 
-def deliver(
+def start_delivery(
     records: DataFrame,
     group: str,
     group_folder: str,
     start: dt.datetime | None = None,
     id_col: str = "seq",
-) -> None:
-    """Run one group's delivery stream to the end of what is available.
+):
+    """Start one group's delivery stream over what is available; returns the query.
 
     ``records`` is the topic stream.  With ``start``, only records appended
     strictly after it are delivered.  Copies of a record are delivered once.
@@ -52,14 +52,13 @@ def deliver(
     if start is not None:
         rows = rows.where(F.col("appended_at") > F.lit(start))
     out = rows.select(F.lit(group).alias("subscriber"), id_col, "key", "value")
-    query = (
+    return (
         out.writeStream.queryName(f"deliver-{group}")
         .option("checkpointLocation", f"{group_folder}/checkpoint")
         .foreachBatch(batch_writer(f"{group_folder}/sink"))
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(query)
 
 
 def delivered(spark: SparkSession, group_folder: str) -> DataFrame:
@@ -69,22 +68,29 @@ def delivered(spark: SparkSession, group_folder: str) -> DataFrame:
 def serve_groups(
     spark: SparkSession, topic_stream, groups: list[tuple[str, str, dt.datetime]], root: str
 ) -> tuple[DataFrame, dict[str, str]]:
-    """Serve each (name, start, joined_at) group independently.
+    """Serve each (name, start, joined_at) group with its own concurrent stream.
 
-    ``topic_stream()`` builds a fresh stream of the topic per group.  Returns
-    the union of what every group received and the errors of groups that
-    failed; the other groups are served regardless.
+    ``topic_stream()`` builds a fresh stream of the topic per group.  All
+    groups' queries are started before any is awaited, so they run side by
+    side; a group that fails is recorded in the returned errors while the
+    others carry on.  Returns what the served groups received and the errors.
     """
     errors: dict[str, str] = {}
-    served = []
+    running = []
     for name, start, joined_at in groups:
         folder = f"{root}/{name}"
         try:
             begin = saved_start(spark, folder, joined_at) if start == "latest" else None
-            deliver(topic_stream(), name, folder, begin)
-            served.append(folder)
+            running.append((name, folder, start_delivery(topic_stream(), name, folder, begin)))
         except Exception as exc:  # one group's failure must not stop the others
             errors[name] = str(exc)
+    served = []
+    for name, folder, query in running:
+        try:
+            run_until_caught_up(query)
+            served.append(folder)
+        except Exception as exc:
+            errors[name] = str(exc)
     result = spark.createDataFrame([], DELIVERY_SCHEMA)
     for folder in served:
         result = result.unionByName(delivered(spark, folder))

@@ -143,3 +143,25 @@ def test_latest_subscriber_never_replays(spark, scratch):
     assert got == [4, 5, 6]
     everyone = sorted((r["subscriber"], r["seq"]) for r in S.fanout_subscribers(spark, tables, f"{scratch}/fan").collect())
     assert everyone == [("all", s) for s in range(1, 7)]
+
+
+def test_failed_group_does_not_stop_the_others(spark, scratch):
+    from tallybus.streaming.core import table_stream
+    from tallybus.streaming.subscribers import serve_groups
+
+    tables = f"{scratch}/tables"
+    _append(spark, tables, SLICE_1)
+    calls = []
+
+    def topic():
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("broker unreachable")  # made-up failure for the test
+        return table_stream(spark, tables, "topic_messages")
+
+    groups = [("a", "earliest", T0), ("b", "earliest", T0), ("c", "earliest", T0)]
+    result, errors = serve_groups(spark, topic, groups, f"{scratch}/groups")
+    assert set(errors) == {"b"}
+    assert sorted((r["subscriber"], r["seq"]) for r in result.collect()) == [
+        (g, s) for g in ("a", "c") for s in (1, 2, 3)
+    ]
