@@ -54,18 +54,14 @@ def without_replays(lines: DataFrame) -> DataFrame:
 
     Lines with a send time group on their content; each group keeps the line
     with the smallest id.  All other columns are grouping keys, so the kept
-    row is rebuilt from the group and its minimum ``(line_id, received_at)``
-    without joining back.  Lines without a send time are always kept.
+    row is rebuilt from the group, its smallest ``line_id`` and that line's
+    ``received_at`` without joining back.  Both are fixed-width aggregates
+    (``min`` and ``min_by``), so the plan is a hash aggregate, not a sort.
+    Lines without a send time are always kept.
     """
     timed = lines.where(F.col("sent_at").isNotNull())
-    kept = (
-        timed.groupBy(*CONTENT_COLUMNS)
-        .agg(F.min(F.struct("line_id", "received_at")).alias("__first"))
-        .select(
-            F.col("__first.line_id").alias("line_id"),
-            F.col("__first.received_at").alias("received_at"),
-            *CONTENT_COLUMNS,
-        )
+    kept = timed.groupBy(*CONTENT_COLUMNS).agg(
+        F.min("line_id").alias("line_id"), F.min_by("received_at", "line_id").alias("received_at")
     )
     untimed = lines.where(F.col("sent_at").isNull())
     return kept.select(*CHAT_COLUMNS).unionByName(untimed.select(*CHAT_COLUMNS))
