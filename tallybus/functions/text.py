@@ -2,7 +2,7 @@
 
 A message's words are its lower-cased text split at every run of characters
 other than ASCII letters, digits and ``_``, with trailing empty pieces dropped.
-That is the classic ``String.split("\\W+")`` contract:
+That is how the classic ``String.split("\\W+")`` behaves:
 
 * a leading separator gives one empty token first (the empty word counts),
 * text made only of separators gives no tokens,
