@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master or "local[*]")
     result = registry[args.job](spark, args.tables)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

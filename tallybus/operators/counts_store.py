@@ -1,14 +1,17 @@
 """A stored word-counts table that accepts increments exactly once per batch.
 
-The store is a folder of versions.  ``data/v=<k>`` holds a full snapshot and
-``commits/v=<k>`` records, after the snapshot is complete, which increment
-batch produced it.  Readers use the newest committed version, so a merge that
-stopped half-way is invisible and is simply redone; merging a batch id that is
-already committed changes nothing.
+The store is a series of versions.  A merge writes the new full snapshot to a
+fresh folder under ``data/`` and then commits it by writing the marker
+``commits/v=<k>``, which records the increment's batch id and the folder.
+Readers use the newest marker, so a merge that stopped half-way is invisible
+and is simply redone into another folder; merging a batch id that is already
+committed changes nothing.  Nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +20,13 @@ from tallybus.sources.files import subfolders
 COUNTS_SCHEMA = "word string, count bigint"
 
 
-def _committed(spark: SparkSession, root: str) -> list[tuple[int, int]]:
-    """(version, batch_id) of every committed version, oldest first."""
+def _committed(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
+    """(version, batch_id, folder) of every committed version, oldest first."""
     versions = sorted(int(n[2:]) for n in subfolders(spark, f"{root}/commits") if n.startswith("v="))
     if not versions:
         return []
-    rows = spark.read.parquet(f"{root}/commits").select("v", "batch_id").collect()
-    return sorted((int(r["v"]), int(r["batch_id"])) for r in rows)
-
-
-def _commit(spark: SparkSession, root: str, version: int, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(f"{root}/commits/v={version}")
+    rows = spark.read.parquet(f"{root}/commits").select("v", "batch_id", "path").collect()
+    return sorted((int(r["v"]), int(r["batch_id"]), r["path"]) for r in rows)
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +34,7 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     commits = _committed(spark, root)
     if not commits:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.parquet(f"{root}/data/v={commits[-1][0]}").select("word", "count")
+    return spark.read.parquet(commits[-1][2]).select("word", "count")
 
 
 def merge_increment(spark: SparkSession, root: str, increment: DataFrame, batch_id: int) -> bool:
@@ -46,7 +45,7 @@ def merge_increment(spark: SparkSession, root: str, increment: DataFrame, batch_
     a full outer join on ``word``.
     """
     commits = _committed(spark, root)
-    if batch_id in {b for _, b in commits}:
+    if batch_id in {b for _, b, _ in commits}:
         return False
     base = current(spark, root).alias("s")
     inc = increment.groupBy("word").agg(F.sum("count").alias("count")).alias("i")
@@ -55,6 +54,8 @@ def merge_increment(spark: SparkSession, root: str, increment: DataFrame, batch_
         (F.coalesce(F.col("s.count"), F.lit(0)) + F.coalesce(F.col("i.count"), F.lit(0))).cast("bigint").alias("count"),
     )
     version = (commits[-1][0] + 1) if commits else 0
-    merged.write.mode("overwrite").parquet(f"{root}/data/v={version}")
-    _commit(spark, root, version, batch_id)
+    path = f"{root}/data/{version}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(path)
+    marker = spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string")
+    marker.write.mode("errorifexists").parquet(f"{root}/commits/v={version}")
     return True

@@ -18,10 +18,10 @@ def write_table(df: DataFrame, label: str, folder: str | None = None) -> DataFra
     """Write ``df`` as Parquet and return a scan of what was written.
 
     Without ``folder`` the table goes to a fresh folder under the session's
-    working folder.  Reading the written files back cuts the lineage, so
+    working folder; an existing ``folder`` is refused, never overwritten.  Reading the written files back cuts the lineage, so
     downstream stages and retries start from durable files.
     """
     spark = df.sparkSession
     target = folder or new_run_dir(spark, label)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

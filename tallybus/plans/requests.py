@@ -25,7 +25,7 @@ def classify_and_land(spark: SparkSession, base_dir: str, folder: str | None = N
     """
     target = folder or new_run_dir(spark, "requests-classified")
     classified = Q.classify_requests(publish_requests(spark, base_dir))
-    classified.withColumn("accepted", F.col("reason").isNull()).write.mode("overwrite").partitionBy("accepted").parquet(target)
+    classified.withColumn("accepted", F.col("reason").isNull()).write.mode("errorifexists").partitionBy("accepted").parquet(target)
     return spark.read.parquet(target)
 
 

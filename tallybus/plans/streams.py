@@ -168,7 +168,7 @@ def message_log_stream(spark: SparkSession, base_dir: str, run_folder: str | Non
 
     def log_and_pass(batch: DataFrame, batch_id: int) -> None:
         lines = S.message_log(batch)
-        lines.select("line").write.mode("overwrite").text(f"{root}/log/batch_id={batch_id}")
+        batch_writer(f"{root}/log", fmt="text")(lines.select("line"), batch_id)
         batch_writer(f"{root}/lines")(lines, batch_id)
         batch_writer(f"{root}/records")(batch, batch_id)
 

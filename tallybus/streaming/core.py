@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallybus.sources.files import is_folder, subfolders
+from tallybus.sources.files import exists, is_folder, subfolders
 from tallybus.sources.tables import table_path
 
 
@@ -33,10 +33,18 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 
 def batch_writer(folder: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each micro-batch to its own sub-folder."""
+    """A foreachBatch function writing each micro-batch to its own sub-folder.
+
+    A batch whose sub-folder already holds a completed write (``_SUCCESS``) is
+    skipped, so a replay never writes it twice.  A sub-folder without that
+    marker is this sink's own unfinished attempt at the batch and is replaced.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
+        target = f"{folder}/batch_id={batch_id}"
+        if exists(df.sparkSession, f"{target}/_SUCCESS"):
+            return
+        df.write.mode("overwrite").format(fmt).save(target)
 
     return write
 
