@@ -63,8 +63,12 @@ def ingest_enveloped_requests(
     E.check_envelope_schema(read_table(spark, base_dir, "schema_versions"), schema_id)
     classified = classify_and_land(spark, base_dir)
     accepted = Q.accepted_messages(classified, Q.ENVELOPE_ENDPOINT)
-    envs = E.envelopes(accepted.withColumn("__ts", F.unix_millis("received_at")), ts_col="__ts")
-    framed = E.encode_envelopes(envs, schema_id).select("request_id", "key", "uuid", "content", "timestamp", "frame")
+
+    def wrap(requests_df: DataFrame) -> DataFrame:
+        envs = E.envelopes(requests_df.withColumn("__ts", F.unix_millis("received_at")), ts_col="__ts")
+        return E.encode_envelopes(envs, schema_id).select("request_id", "key", "uuid", "content", "timestamp", "frame")
+
     folder = topic_folder or new_run_dir(spark, "envelope-topic")
-    publish(framed, folder, id_col="request_id")
-    return spark.read.parquet(folder)
+    # UUIDs are drawn while writing, after the dedupe and the anti-join shuffles.
+    publish(accepted, folder, id_col="request_id", prepare=wrap)
+    return spark.read.parquet(folder).select("request_id", "key", "uuid", "content", "timestamp", "frame")

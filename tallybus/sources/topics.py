@@ -34,12 +34,17 @@ def _is_stream_owned(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/_spark_metadata")
 
 
-def publish(df: DataFrame, folder: str, id_col: str = "seq") -> None:
+def publish(df: DataFrame, folder: str, id_col: str = "seq", prepare=None) -> None:
     """Append records to a topic folder, never storing an ``id_col`` twice.
 
     Records whose id the folder already holds are skipped (an anti-join against
     the folder's ids), so re-running a publish after a failure appends nothing
     twice.  A folder owned by a streaming writer is refused.
+
+    ``prepare`` (DataFrame -> DataFrame) runs after the dedupe and the
+    anti-join, in the writing stage.  Values that differ on every evaluation
+    (random ids, clocks) belong there: no shuffle follows them, so a recomputed
+    stage can never hand one record two different values.
     """
     spark = df.sparkSession
     if exists(spark, folder) and _is_stream_owned(spark, folder):
@@ -52,6 +57,8 @@ def publish(df: DataFrame, folder: str, id_col: str = "seq") -> None:
             held = None
         if held is not None:
             fresh = fresh.join(held, on=id_col, how="left_anti")
+    if prepare is not None:
+        fresh = prepare(fresh)
     fresh.write.mode("append").parquet(folder)
 
 

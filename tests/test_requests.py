@@ -88,3 +88,11 @@ def test_ingest_rerun_appends_nothing(spark, sf001, scratch):
     first = P.ingest_publish_requests(spark, sf001, topic_folder=scratch).count()
     second = P.ingest_publish_requests(spark, sf001, topic_folder=scratch).count()
     assert first == second
+
+
+def test_envelope_rerun_keeps_uuids(spark, sf001, scratch):
+    from tallybus.plans import requests as P
+
+    first = {r["request_id"]: r["uuid"] for r in P.ingest_enveloped_requests(spark, sf001, topic_folder=scratch).collect()}
+    again = {r["request_id"]: r["uuid"] for r in P.ingest_enveloped_requests(spark, sf001, topic_folder=scratch).collect()}
+    assert first == again and len(first) > 0
