@@ -264,36 +264,51 @@ def subscribe_latest(spark: SparkSession, base_dir: str, run_folder: str | None
 def stream_consume_envelopes(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
     """Decode envelopes appended after each late-joining envelope group joined.
 
-    Rejected frames go to the group's quarantine with their reason.
+    Each group runs its own concurrent stream; rejected frames go to the
+    group's quarantine with their reason.  A failing group is reported after
+    the others have been served.
     """
     root = _root(spark, run_folder, "envelope-subscribers")
     reg = read_table(spark, base_dir, "schema_versions")
-    results = []
+    running, errors = [], {}
     for name, _start, joined_at in _groups(spark, base_dir, "envelopes", "latest"):
         folder = f"{root}/{name}"
-        begin = S.saved_start(spark, folder, joined_at)
-        frames = table_stream(spark, base_dir, "envelope_frames").select("seq", "key", "frame", "appended_at")
-        fresh = frames.dropDuplicates(["seq"]).where(F.col("appended_at") > F.lit(begin))
-
-        def route(batch: DataFrame, batch_id: int, group=name, folder=folder) -> None:
-            classified = E.classify_frames(batch, reg).persist()
-            accepted = E.accepted_envelopes(classified).select(F.lit(group).alias("subscriber"), "seq", "key", "uuid", "content", "timestamp")
-            batch_writer(f"{folder}/sink")(accepted, batch_id)
-            batch_writer(f"{folder}/quarantine")(E.rejected_frames(classified), batch_id)
-            classified.unpersist()
-
-        query = (
-            fresh.writeStream.queryName(f"envelopes-{name}")
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .foreachBatch(route)
-            .trigger(availableNow=True)
-            .start()
-        )
-        run_until_caught_up(query)
-        results.append(f"{folder}/sink")
+        try:
+            begin = S.saved_start(spark, folder, joined_at)
+            frames = table_stream(spark, base_dir, "envelope_frames").select("seq", "key", "frame", "appended_at")
+            fresh = frames.dropDuplicates(["seq"]).where(F.col("appended_at") > F.lit(begin))
+
+            def route(batch: DataFrame, batch_id: int, group=name, folder=folder) -> None:
+                classified = E.classify_frames(batch, reg).persist()
+                accepted = E.accepted_envelopes(classified).select(
+                    F.lit(group).alias("subscriber"), "seq", "key", "uuid", "content", "timestamp"
+                )
+                batch_writer(f"{folder}/sink")(accepted, batch_id)
+                batch_writer(f"{folder}/quarantine")(E.rejected_frames(classified), batch_id)
+                classified.unpersist()
+
+            query = (
+                fresh.writeStream.queryName(f"envelopes-{name}")
+                .option("checkpointLocation", f"{folder}/checkpoint")
+                .foreachBatch(route)
+                .trigger(availableNow=True)
+                .start()
+            )
+            running.append((name, folder, query))
+        except Exception as exc:  # one group's failure must not stop the others
+            errors[name] = str(exc)
+    sinks = []
+    for name, folder, query in running:
+        try:
+            run_until_caught_up(query)
+            sinks.append(f"{folder}/sink")
+        except Exception as exc:
+            errors[name] = str(exc)
+    if errors:
+        raise RuntimeError(f"groups failed: {errors}")
     schema = "subscriber string, seq bigint, key string, uuid string, content string, timestamp bigint"
     out = spark.createDataFrame([], schema)
-    for sink in results:
+    for sink in sinks:
         out = out.unionByName(read_batches(spark, sink, out.schema))
     return out
 
