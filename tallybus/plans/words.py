@@ -112,6 +112,16 @@ def windowed_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.windowed_counts(topic_records(spark, base_dir, "value", "created_at"), "created_at")
 
 
+def hourly_top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of every UTC hour of producer time, ranked.
+
+    Late records count in the hour they were created.  Ranks break ties by
+    word; a busy hour is ranked in hash buckets first, like any hot group.
+    """
+    counts = W.windowed_counts(topic_records(spark, base_dir, "value", "created_at"), "created_at")
+    return W.top_words_per_group(counts, "window_start", k)
+
+
 # Reference SQL (DuckDB dialect) stating the same results over the landed tables.
 # Tests run it against the tables and compare with the jobs above.  DuckDB's
 # lower() maps 'İ' to a plain 'i', so it is rewritten to Unicode's full mapping
@@ -192,6 +202,13 @@ SELECT window_start, word, count(*)::BIGINT AS count FROM (
   SELECT to_timestamp((epoch_us(created_at) // 3600000000) * 3600) AS window_start, unnest(t) AS word FROM tok)
 GROUP BY window_start, word"""
 
+HOURLY_TOP_WORDS_SQL = "WITH" + _TOKENS_CTE.format(cols="value, created_at") + """,
+counts AS (SELECT window_start, word, count(*)::BIGINT AS count FROM (
+             SELECT to_timestamp((epoch_us(created_at) // 3600000000) * 3600) AS window_start, unnest(t) AS word FROM tok)
+           GROUP BY window_start, word),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS rank FROM counts)
+SELECT window_start, rank::INTEGER AS rank, word, count FROM ranked WHERE rank <= 10"""
+
 TOP_WORDS_JSON_SQL = "WITH" + _TOKENS_CTE.format(cols="value") + """,
 top AS (SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(t) AS word FROM tok)
         GROUP BY word ORDER BY count DESC, word LIMIT 10)

@@ -22,6 +22,7 @@ JOBS = [
     ("word_first_seen", P.WORD_FIRST_SEEN_SQL, False),
     ("windowed_word_counts", P.WINDOWED_WORD_COUNTS_SQL, False),
     ("top_words_json", P.TOP_WORDS_JSON_SQL, False),
+    ("hourly_top_words", P.HOURLY_TOP_WORDS_SQL, False),
 ]
 
 
