@@ -165,3 +165,17 @@ def test_failed_group_does_not_stop_the_others(spark, scratch):
     assert sorted((r["subscriber"], r["seq"]) for r in result.collect()) == [
         (g, s) for g in ("a", "c") for s in (1, 2, 3)
     ]
+
+
+def test_stream_lookup_probes_match_batch_lookups(spark, odd):
+    got = S.stream_lookup_probes(spark, odd).select("probe_id", "word", "count")
+    want = PW.lookup_word_counts(spark, odd)
+    assert_same(got, want.toPandas())
+
+
+def test_stream_ingest_quarantine_matches_batch(spark, sf001, scratch):
+    from tallybus.plans import requests as PQ
+
+    S.stream_ingest_requests(spark, sf001, scratch)
+    quarantine = spark.read.parquet(f"{scratch}/quarantine").select("request_id", "endpoint", "reason", "body")
+    assert_same(quarantine, PQ.publish_request_rejects(spark, sf001).toPandas())
