@@ -188,34 +188,23 @@ def message_profile(records: DataFrame) -> DataFrame:
 def vocabulary_totals(records: DataFrame) -> DataFrame:
     """One row: records, records without tokens, tokens and distinct words.
 
-    Record totals and word totals come from two aggregates over the same
-    records; they are stacked with a union and folded by one final aggregate,
-    so the result needs no join.
+    One pass: ``posexplode_outer`` yields a row per token, or a single row with
+    a null word for a record without tokens.  Grouping by word then gives every
+    total at once (a record is counted by its token at position 0, or by its
+    null row), and a global fold over the per-word rows finishes the job, so
+    the records are deduplicated and tokenized once.
     """
     tokens = with_tokens(records.select("value"))
-    per_record = tokens.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.coalesce(F.size("tokens"), F.lit(0)) == 0, F.lit(1))).alias("records_without_tokens"),
-    ).select(
-        "records",
-        "records_without_tokens",
-        F.lit(None).cast("bigint").alias("tokens"),
-        F.lit(None).cast("bigint").alias("words"),
+    occ = tokens.select(F.posexplode_outer("tokens").alias("pos", "word"))
+    per_word = occ.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("pos") == 0, 1)).alias("firsts")
     )
-    per_word = (
-        _explode_words(tokens)
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words"))
-        .select(
-            F.lit(None).cast("bigint").alias("records"),
-            F.lit(None).cast("bigint").alias("records_without_tokens"),
-            F.col("tokens").cast("bigint"),
-            F.col("words").cast("bigint"),
-        )
-    )
-    return per_record.unionByName(per_word).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("records", "records_without_tokens", "tokens", "words")]
+    missing = F.col("word").isNull()
+    return per_word.agg(
+        F.coalesce(F.sum(F.when(missing, F.col("n")).otherwise(F.col("firsts"))), F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce(F.sum(F.when(missing, F.col("n")).otherwise(0)), F.lit(0)).cast("bigint").alias("records_without_tokens"),
+        F.coalesce(F.sum(F.when(missing, 0).otherwise(F.col("n"))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.count(F.when(~missing, 1)).cast("bigint").alias("words"),
     )
 
 

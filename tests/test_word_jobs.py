@@ -59,3 +59,15 @@ def test_small_topic_top_words(spark):
     probes = spark.createDataFrame([(1, "spark"), (2, "Spark"), (3, "missing"), (4, None)], "probe_id bigint, word string")
     got = {r["probe_id"]: r["count"] for r in lookup_counts(probes, counts).collect()}
     assert got == {1: 3, 2: 0, 3: 0, 4: 0}
+
+
+def test_vocabulary_totals_edge_rows(spark):
+    from tallybus.operators.words import vocabulary_totals
+
+    schema = "seq bigint, value string"
+    empty = vocabulary_totals(spark.createDataFrame([], schema)).collect()[0]
+    assert tuple(empty) == (0, 0, 0, 0)
+    rows = [(1, None), (2, "?!"), (3, ""), (4, " a a"), (5, "b")]
+    got = vocabulary_totals(spark.createDataFrame(rows, schema)).collect()[0]
+    # '' gives the empty word once; ' a a' gives '', 'a', 'a'; 'b' gives 'b'.
+    assert tuple(got) == (5, 2, 5, 3)
