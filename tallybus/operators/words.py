@@ -73,22 +73,17 @@ def top_words(counts: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k).select("word", "count")
 
 
-def top_words_per_group(counts: DataFrame, group_col: str, k: int = 10, spread_buckets: int = 32) -> DataFrame:
+def top_words_per_group(counts: DataFrame, group_col: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words of every group, ranked 1..k.
 
-    A hot group can own a large part of the vocabulary, so the ranking runs in
-    two rounds.  Round one ranks inside (group, bucket of the word hash) and
-    keeps each bucket's top ``k``; round two ranks the at most
-    ``k * spread_buckets`` survivors of each group.  The group's true top
-    ``k`` always survives round one, so the answer is exact while no task ever
-    holds more than a bucket's share of one group.
+    ``row_number() <= k`` over the group plans as a group limit in two steps:
+    a partial limit inside every task before the shuffle (each task sends at
+    most ``k`` rows per group) and a final one after it.  A hot group that owns
+    a large part of the vocabulary therefore reaches its ranking task as at
+    most ``k`` rows per upstream task, never as its whole vocabulary.
     """
     order = [F.col("count").desc(), F.col("word").asc()]
-    bucketed = counts.withColumn("__bucket", F.pmod(F.xxhash64("word"), F.lit(spread_buckets)))
-    first = bucketed.withColumn(
-        "__r", F.row_number().over(Window.partitionBy(group_col, "__bucket").orderBy(*order))
-    ).where(F.col("__r") <= k)
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy(group_col).orderBy(*order)))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(group_col).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).select(group_col, F.col("rank").cast("int").alias("rank"), "word", "count")
 
 

@@ -30,7 +30,12 @@ def test_as_of_filter_reaches_the_scan(spark, sf001):
 
 def test_top_words_per_key_limits_before_the_shuffle(spark, sf001):
     text = plan(P.top_words_per_key(spark, sf001))
-    assert "WindowGroupLimit" in text
+    lines = text.splitlines()
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    final = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Final" in line)
+    # The tree prints top-down: the final limit sits above the key shuffle, the partial one below it.
+    assert final < partial
+    assert any("Exchange hashpartitioning(key" in line for line in lines[final:partial])
 
 
 def test_registry_is_broadcast(spark, sf001):
