@@ -107,6 +107,31 @@ def irc_chat_records(lines: DataFrame, channels: list[str]) -> DataFrame:
     )
 
 
+#: Why a captured line is not landed by a channel ingest, in the order tested.
+CHAT_REJECT_REASONS = ("no_channel", "not_a_message")
+
+
+def chat_rejects(lines: DataFrame, channels: list[str]) -> DataFrame:
+    """Captured lines a channel ingest receives but does not land, with a reason.
+
+    A subscription to ``channels`` also receives lines that name no channel
+    (server notices, quits, renames): those are ``no_channel``.  Lines of a
+    chosen channel (ignoring case) that are not PRIVMSG (joins, parts, kicks,
+    notices) are ``not_a_message``.  Lines of other channels are not received
+    at all and are left out.  Together with ``irc_chat_records`` this splits
+    every received line exactly once.  One narrow pass, no shuffle.
+    """
+    wanted = [c.lower() for c in channels]
+    channel = F.lower(F.col("channel"))
+    reason = F.when(F.col("channel").isNull(), F.lit(CHAT_REJECT_REASONS[0])).when(
+        channel.isin(wanted) & ((F.col("command") != "PRIVMSG") | F.col("command").isNull()),
+        F.lit(CHAT_REJECT_REASONS[1]),
+    )
+    return lines.select("line_id", "command", channel.alias("channel"), "nick", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
 def nick_identities(lines: DataFrame) -> DataFrame:
     """Group nicks linked by renames; identity is the group's smallest nick.
 

@@ -58,6 +58,11 @@ def chat_ingest(
     return spark.read.parquet(folder).select("line_id", "key", "value")
 
 
+def chat_ingest_rejects(spark: SparkSession, base_dir: str, channels: tuple[str, ...] = DEFAULT_CHANNELS) -> DataFrame:
+    """Lines an ingest of ``channels`` receives but does not land, and why."""
+    return C.chat_rejects(chat_lines(spark, base_dir), list(channels))
+
+
 # Reference SQL (DuckDB dialect) stating the same results; the tests compare.
 
 _CHAT_TOKENS_CTE = """
@@ -98,3 +103,10 @@ SELECT line_id, received_at, sent_at, server, command, channel, nick, login, hos
 UNION ALL
 SELECT line_id, received_at, sent_at, server, command, channel, nick, login, host, text
 FROM chat_lines WHERE sent_at IS NULL"""
+
+CHAT_INGEST_REJECTS_SQL = """
+SELECT line_id, command, lower(replace(channel, 'İ', 'i' || chr(775))) AS channel, nick,
+       CASE WHEN channel IS NULL THEN 'no_channel' ELSE 'not_a_message' END AS reason
+FROM chat_lines
+WHERE channel IS NULL
+   OR (lower(replace(channel, 'İ', 'i' || chr(775))) = '#dataeng' AND command IS DISTINCT FROM 'PRIVMSG')"""

@@ -12,6 +12,7 @@ SQL_JOBS = [
     ("chat_top_words_by_channel", P.CHAT_TOP_WORDS_BY_CHANNEL_SQL),
     ("chat_channel_activity", P.CHAT_CHANNEL_ACTIVITY_SQL),
     ("dedupe_chat_replays", P.DEDUPE_CHAT_REPLAYS_SQL),
+    ("chat_ingest_rejects", P.CHAT_INGEST_REJECTS_SQL),
 ]
 
 
@@ -92,3 +93,31 @@ def test_chat_ingest_json(spark, request, data):
         value = json.loads(row["value"])
         exp = {k: (None if v != v else v) for k, v in expected[row["line_id"]].items()}
         assert value == exp
+
+
+def test_chat_rejects_split_received_lines(spark):
+    from tallybus.operators.chat import CHAT_COLUMNS, chat_rejects, irc_chat_records
+
+    # Made-up captured lines: mixed-case channel, null command, null channel, other channel.
+    rows = [
+        (1, None, None, "s", "PRIVMSG", "#DataEng", "ann", "a", "h", "hello"),
+        (2, None, None, "s", "JOIN", "#dataeng", "bob", "b", "h", None),
+        (3, None, None, "s", None, "#dataeng", "bob", "b", "h", "?"),
+        (4, None, None, "s", "QUIT", None, "cy", "c", "h", "bye"),
+        (5, None, None, "s", "PRIVMSG", None, "cy", "c", "h", "lost"),
+        (6, None, None, "s", "PRIVMSG", "#other", "dee", "d", "h", "elsewhere"),
+        (7, None, None, "s", "PART", "#other", "dee", "d", "h", None),
+        (8, None, None, "s", "NOTICE", "#DATAENG", "srv", None, None, "note"),
+    ]
+    schema = ", ".join(
+        f"{c} {t}"
+        for c, t in zip(CHAT_COLUMNS, ["bigint", "timestamp", "timestamp"] + ["string"] * 7)
+    )
+    lines = spark.createDataFrame(rows, schema)
+    got = {(r["line_id"], r["reason"]) for r in chat_rejects(lines, ["#dataeng"]).collect()}
+    assert got == {(2, "not_a_message"), (3, "not_a_message"), (4, "no_channel"), (5, "no_channel"),
+                   (8, "not_a_message")}
+    landed = {r["line_id"] for r in irc_chat_records(lines, ["#dataeng"]).collect()}
+    assert landed == {1}
+    received = {r[0] for r in rows if r[5] is None or r[5].lower() == "#dataeng"}
+    assert landed | {i for i, _ in got} == received and not landed & {i for i, _ in got}
