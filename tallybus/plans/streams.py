@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallybus.operators import chat as CH
 from tallybus.operators import envelopes as E
@@ -62,6 +63,29 @@ def word_count_stream(spark: SparkSession, base_dir: str, run_folder: str | None
     return C.current_counts(spark, f"{root}/checkpoint")
 
 
+CHANGELOG_SCHEMA = T.StructType(
+    [T.StructField("word", T.StringType()), T.StructField("count", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
+
+
+def word_count_changelog(
+    spark: SparkSession, base_dir: str, run_folder: str | None = None, files_per_trigger: int | None = None
+) -> DataFrame:
+    """The word-count stream's updates as a table: ``word, batch, count``.
+
+    Each micro-batch emits, for every word it touched, the count after the
+    batch (update mode); the stream's foreachBatch sink keeps them per batch.
+    A word's latest row holds its all-time count, and its rows rise strictly
+    from batch to batch.  ``files_per_trigger`` bounds how many landed files
+    one micro-batch takes.
+    """
+    root = _root(spark, run_folder, "word-count-changelog")
+    updates = C.word_count_updates(_topic(spark, base_dir, "value", max_files_per_trigger=files_per_trigger))
+    C.run_count_stream(updates, f"{root}/checkpoint", f"{root}/changelog", "word_count_changelog")
+    log = read_batches(spark, f"{root}/changelog", CHANGELOG_SCHEMA)
+    return log.select("word", F.col("batch_id").alias("batch"), "count")
+
+
 def scan_count_state(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
     """Bring the word-count stream up to date, then read its state as a table."""
     root = _root(spark, run_folder, "word-count-stream")

@@ -99,6 +99,24 @@ def test_word_count_stream_resumes(spark, scratch):
     assert again == got and set(subfolders(spark, f"{root}/changelog")) == batches
 
 
+def test_word_count_changelog_laws(spark, scratch):
+    tables, root = f"{scratch}/tables", f"{scratch}/changelog"
+    _append(spark, tables, SLICE_1)
+    S.word_count_changelog(spark, tables, root)
+    _append(spark, tables, SLICE_2)
+    log = sorted(tuple(r) for r in S.word_count_changelog(spark, tables, root).collect())
+    first = min(b for _, b, _ in log)
+    assert [r for r in log if r[1] == first] == sorted([("a", first, 2), ("b", first, 1), ("", first, 1),
+                                                         ("lead", first, 1)])
+    later = sorted((w, c) for w, b, c in log if b != first)
+    assert later == [("a", 3), ("b", 2), ("c", 1)]
+    latest = {}
+    for word, batch, count in sorted(log, key=lambda r: r[1]):
+        assert count > latest.get(word, 0)
+        latest[word] = count
+    assert latest == {r["word"]: r["count"] for r in S.word_count_stream(spark, tables, f"{scratch}/fresh").collect()}
+
+
 def test_running_counts_carry_across_restarts(spark, scratch):
     tables, root = f"{scratch}/tables", f"{scratch}/running"
     _append(spark, tables, SLICE_1)
