@@ -121,3 +121,64 @@ def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 7) ->
     """
     u = (F.pmod(F.xxhash64(F.col("seq"), F.lit(seed)), F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
     return records.where(u < F.lit(fraction))
+
+
+def subscriber_backlog(records: DataFrame, groups: DataFrame, topic: str = "messages", max_groups: int = 10_000) -> DataFrame:
+    """Per subscriber group and topic partition: the records it is owed on subscribing.
+
+    ``records`` holds one row per record with ``partition``, ``offset`` and
+    ``appended_at``; ``groups`` holds ``group_name, topic, start, joined_at``.
+    A group starting at ``earliest`` is owed every record, one starting at
+    ``latest`` only records appended strictly after it joined; a latest group
+    without a join time is owed nothing.  One row per (group, partition) owed
+    at least one record: count, offset range and append-time range.
+
+    Joining every record to every group would multiply the topic by the group
+    count.  Instead the distinct join times (bounded by ``max_groups``, and
+    checked) cut each partition into time slices; records are counted per
+    (partition, slice) in one partially aggregated pass, and only that small
+    slice table meets the groups, each group taking the slices after its join.
+    """
+    subs = groups.where(F.col("topic") == topic).select("group_name", "start", "joined_at")
+    if subs.limit(max_groups + 1).count() > max_groups:
+        raise ValueError(f"more than {max_groups} subscriber groups to report at once")
+    bounds_rows = (
+        subs.where((F.col("start") == "latest") & F.col("joined_at").isNotNull())
+        .select(F.unix_micros("joined_at").alias("b"))
+        .distinct()
+        .orderBy("b")
+        .limit(max_groups + 1)
+        .collect()
+    )
+    bounds = [r["b"] for r in bounds_rows]
+    cuts = F.array(*[F.lit(b).cast("bigint") for b in bounds]) if bounds else F.array().cast("array<bigint>")
+
+    def slice_of(micros):
+        # Number of join times strictly before ``micros`` (0 when it is null).
+        return F.size(F.filter(cuts, lambda b: b < micros))
+
+    slices = (
+        records.select("partition", "offset", "appended_at", slice_of(F.unix_micros("appended_at")).alias("slice"))
+        .groupBy("partition", "slice")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("offset").alias("lo"),
+            F.max("offset").alias("hi"),
+            F.min("appended_at").alias("first_at"),
+            F.max("appended_at").alias("last_at"),
+        )
+    )
+    first_slice = (
+        F.when(F.col("start") == "earliest", F.lit(0))
+        .when((F.col("start") == "latest") & F.col("joined_at").isNotNull(), slice_of(F.unix_micros("joined_at")) + F.lit(1))
+    )
+    owed_from = subs.select("group_name", first_slice.alias("from_slice")).where(F.col("from_slice").isNotNull())
+    # Both sides are small: groups are counted above, slices number partitions x (join times + 1).
+    owed = F.broadcast(owed_from).join(slices, F.col("slice") >= F.col("from_slice"))
+    return owed.groupBy("group_name", "partition").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.min("lo").alias("first_offset"),
+        F.max("hi").alias("last_offset"),
+        F.min("first_at").alias("first_appended_at"),
+        F.max("last_at").alias("last_appended_at"),
+    )

@@ -58,6 +58,12 @@ def sample_messages(spark: SparkSession, base_dir: str, fraction: float = 0.01,
     return R.sample_records(topic_records(spark, base_dir, "key", "value"), fraction, seed).select("seq", "key", "value")
 
 
+def subscriber_backlog(spark: SparkSession, base_dir: str, topic: str = "messages") -> DataFrame:
+    """Per subscriber group and topic partition: records owed on subscribing."""
+    records = topic_records(spark, base_dir, "partition", "offset", "appended_at")
+    return R.subscriber_backlog(records, read_table(spark, base_dir, "consumer_groups"), topic)
+
+
 # Reference SQL (DuckDB dialect) stating the same results; the tests compare.
 
 DEDUPE_LANDED_RECORDS_SQL = """
@@ -108,3 +114,11 @@ def publish_roundtrip(spark: SparkSession, base_dir: str, topic_folder: str | No
 
 PUBLISH_ROUNDTRIP_SQL = """
 SELECT DISTINCT seq, key, value FROM topic_messages"""
+
+SUBSCRIBER_BACKLOG_SQL = """
+WITH r AS (SELECT DISTINCT seq, partition, "offset", appended_at FROM topic_messages),
+g AS (SELECT group_name, start, joined_at FROM consumer_groups WHERE topic = 'messages')
+SELECT group_name, partition, count(*)::BIGINT AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       min(appended_at) AS first_appended_at, max(appended_at) AS last_appended_at
+FROM g JOIN r ON g.start = 'earliest' OR (g.start = 'latest' AND r.appended_at > g.joined_at)
+GROUP BY group_name, partition"""

@@ -13,6 +13,7 @@ JOBS = [
     ("key_partition_violations", P.KEY_PARTITION_VIOLATIONS_SQL),
     ("late_records_report", P.LATE_RECORDS_REPORT_SQL),
     ("producer_retry_groups", P.PRODUCER_RETRY_GROUPS_SQL),
+    ("subscriber_backlog", P.SUBSCRIBER_BACKLOG_SQL),
 ]
 
 
@@ -46,3 +47,42 @@ def test_late_records_boundary(spark):
     df = spark.createDataFrame(rows, "seq bigint, key string, created_at timestamp, appended_at timestamp")
     got = {r["seq"]: r["delay_ms"] for r in late_records(df).collect()}
     assert got == {2: 3_600_000, 4: 7_200_000}
+
+
+def test_subscriber_backlog_brute_force(spark):
+    import datetime as dt
+
+    from tallybus.operators.records import subscriber_backlog
+
+    t0 = dt.datetime(2026, 3, 1)
+    # Made-up records: a null append time, two records at one group's join time, two partitions.
+    recs = [
+        (1, 0, 0, t0),
+        (2, 0, 1, t0 + dt.timedelta(hours=1)),
+        (3, 1, 0, t0 + dt.timedelta(hours=1)),
+        (4, 1, 1, None),
+        (5, 0, 2, t0 + dt.timedelta(hours=3)),
+        (6, 1, 2, t0 + dt.timedelta(hours=5)),
+    ]
+    groups = [
+        ("all", "messages", "earliest", t0 + dt.timedelta(hours=9)),
+        ("tail", "messages", "latest", t0 + dt.timedelta(hours=1)),
+        ("late", "messages", "latest", t0 + dt.timedelta(hours=4)),
+        ("gone", "messages", "latest", t0 + dt.timedelta(hours=9)),
+        ("unset", "messages", "latest", None),
+        ("other", "envelopes", "earliest", t0),
+    ]
+    rdf = spark.createDataFrame(recs, "seq bigint, partition int, offset bigint, appended_at timestamp")
+    gdf = spark.createDataFrame(groups, "group_name string, topic string, start string, joined_at timestamp")
+    got = {(r["group_name"], r["partition"]): (r["records"], r["first_offset"], r["last_offset"])
+           for r in subscriber_backlog(rdf, gdf).collect()}
+    want = {}
+    for name, topic, start, joined in groups:
+        if topic != "messages":
+            continue
+        for seq, part, off, at in recs:
+            owed = start == "earliest" or (joined is not None and at is not None and at > joined)
+            if owed:
+                n, lo, hi = want.get((name, part), (0, off, off))
+                want[(name, part)] = (n + 1, min(lo, off), max(hi, off))
+    assert got == want
