@@ -86,3 +86,47 @@ def test_subscriber_backlog_brute_force(spark):
                 n, lo, hi = want.get((name, part), (0, off, off))
                 want[(name, part)] = (n + 1, min(lo, off), max(hi, off))
     assert got == want
+
+
+def _backlog_by_hand(recs, groups):
+    want = {}
+    for name, topic, start, joined in groups:
+        if topic != "messages":
+            continue
+        for _, part, off, at in set(recs):
+            if start == "earliest" or (start == "latest" and joined is not None and at is not None and at > joined):
+                n, lo, hi = want.get((name, part), (0, off, off))
+                want[(name, part)] = (n + 1, min(lo, off), max(hi, off))
+    return want
+
+
+def test_subscriber_backlog_random(spark):
+    import datetime as dt
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tallybus.operators.records import subscriber_backlog
+
+    t0 = dt.datetime(2026, 3, 1)
+    minute = st.one_of(st.none(), st.integers(0, 20).map(lambda m: t0 + dt.timedelta(minutes=m)))
+    record = st.tuples(st.integers(0, 2), st.integers(0, 50), minute)
+    group = st.tuples(st.sampled_from(["messages", "envelopes"]), st.sampled_from(["earliest", "latest"]), minute)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(record, min_size=1, max_size=60), st.lists(group, min_size=1, max_size=6))
+    def check(raw_recs, raw_groups):
+        # One seq per (partition, offset); some records land twice as exact copies.
+        by_id = {}
+        for part, off, at in raw_recs:
+            by_id.setdefault((part, off), at)
+        recs = [(i, p, o, at) for i, ((p, o), at) in enumerate(sorted(by_id.items()))]
+        landed = recs + recs[::3]
+        groups = [(f"g{i}", topic, start, at) for i, (topic, start, at) in enumerate(raw_groups)]
+        rdf = spark.createDataFrame(landed, "seq bigint, partition int, offset bigint, appended_at timestamp").distinct()
+        gdf = spark.createDataFrame(groups, "group_name string, topic string, start string, joined_at timestamp")
+        got = {(r["group_name"], r["partition"]): (r["records"], r["first_offset"], r["last_offset"])
+               for r in subscriber_backlog(rdf, gdf).collect()}
+        assert got == _backlog_by_hand(recs, groups)
+
+    check()
