@@ -182,3 +182,38 @@ def subscriber_backlog(records: DataFrame, groups: DataFrame, topic: str = "mess
         F.min("first_at").alias("first_appended_at"),
         F.max("last_at").alias("last_appended_at"),
     )
+
+
+def compaction_savings(records: DataFrame) -> DataFrame:
+    """Per topic partition: what compacting it to the latest value per key would remove.
+
+    ``records`` holds one row per record with ``seq``, ``partition``, ``key``
+    and ``tombstone`` (the value is null).  Compaction keeps, per non-null key
+    of a partition, the record with the highest seq, and drops it too when its
+    value is null; records without a key are dropped.  One row per partition:
+    records, null_key_records, keys, live_keys (keys that survive) and
+    removable (records minus live keys).
+
+    The per-(partition, key) step uses ``max_by`` on a boolean, a fixed-width
+    buffer, so it stays a hash aggregate with a map-side partial step and a hot
+    key is reduced inside every task before the shuffle.
+    """
+    per_key = records.groupBy("partition", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("tombstone", "seq").alias("last_tombstone")
+    )
+    keyed = F.col("key").isNotNull()
+    live = keyed & ~F.col("last_tombstone")
+    agg = per_key.groupBy("partition").agg(
+        F.sum("n").alias("records"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).alias("null_key_records"),
+        F.count(F.when(keyed, 1)).alias("keys"),
+        F.count(F.when(live, 1)).alias("live_keys"),
+    )
+    return agg.select(
+        "partition",
+        F.col("records").cast("bigint").alias("records"),
+        F.col("null_key_records").cast("bigint").alias("null_key_records"),
+        F.col("keys").cast("bigint").alias("keys"),
+        F.col("live_keys").cast("bigint").alias("live_keys"),
+        (F.col("records") - F.col("live_keys")).cast("bigint").alias("removable"),
+    )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybus.operators import records as R
 from tallybus.plans.common import topic_records, write_table
 from tallybus.session import new_run_dir
 from tallybus.sources.tables import read_table
-from tallybus.sources.topics import publish, scan_topic
+from tallybus.sources.topics import distinct_records, publish, scan_topic
 
 TOPIC_COLUMNS = ["seq", "partition", "offset", "key", "value", "created_at", "appended_at"]
 
@@ -58,6 +59,14 @@ def sample_messages(spark: SparkSession, base_dir: str, fraction: float = 0.01,
     return R.sample_records(topic_records(spark, base_dir, "key", "value"), fraction, seed).select("seq", "key", "value")
 
 
+def compaction_savings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: records a compaction to the latest value per key would remove."""
+    raw = read_table(spark, base_dir, "topic_messages").select(
+        "seq", "partition", "key", F.col("value").isNull().alias("tombstone")
+    )
+    return R.compaction_savings(distinct_records(raw))
+
+
 def subscriber_backlog(spark: SparkSession, base_dir: str, topic: str = "messages") -> DataFrame:
     """Per subscriber group and topic partition: records owed on subscribing."""
     records = topic_records(spark, base_dir, "partition", "offset", "appended_at")
@@ -122,3 +131,11 @@ SELECT group_name, partition, count(*)::BIGINT AS records, min("offset") AS firs
        min(appended_at) AS first_appended_at, max(appended_at) AS last_appended_at
 FROM g JOIN r ON g.start = 'earliest' OR (g.start = 'latest' AND r.appended_at > g.joined_at)
 GROUP BY group_name, partition"""
+
+COMPACTION_SAVINGS_SQL = """
+WITH rec AS (SELECT DISTINCT seq, partition, key, value IS NULL AS tombstone FROM topic_messages),
+pk AS (SELECT partition, key, count(*) AS n, arg_max(tombstone, seq) AS last_tombstone FROM rec GROUP BY partition, key)
+SELECT partition, sum(n)::BIGINT AS records, coalesce(sum(n) FILTER (WHERE key IS NULL), 0)::BIGINT AS null_key_records,
+       count(key)::BIGINT AS keys, count(*) FILTER (WHERE key IS NOT NULL AND NOT last_tombstone)::BIGINT AS live_keys,
+       (sum(n) - count(*) FILTER (WHERE key IS NOT NULL AND NOT last_tombstone))::BIGINT AS removable
+FROM pk GROUP BY partition"""

@@ -14,6 +14,7 @@ JOBS = [
     ("late_records_report", P.LATE_RECORDS_REPORT_SQL),
     ("producer_retry_groups", P.PRODUCER_RETRY_GROUPS_SQL),
     ("subscriber_backlog", P.SUBSCRIBER_BACKLOG_SQL),
+    ("compaction_savings", P.COMPACTION_SAVINGS_SQL),
 ]
 
 
@@ -130,3 +131,22 @@ def test_subscriber_backlog_random(spark):
         assert got == _backlog_by_hand(recs, groups)
 
     check()
+
+
+def test_compaction_savings_by_hand(spark):
+    from tallybus.operators.records import compaction_savings
+
+    # Made-up records (seq, partition, key, value): a key deleted last, one deleted then set again,
+    # a hot key, keyless records, and an exact landed copy.
+    rows = [
+        (1, 0, "a", "x"), (2, 0, "a", None),
+        (3, 0, "b", None), (4, 0, "b", "y"),
+        (5, 0, None, "z"), (6, 0, None, None),
+        (7, 1, "h", "1"), (8, 1, "h", "2"), (9, 1, "h", "3"), (10, 1, "c", "v"),
+        (10, 1, "c", "v"),
+    ]
+    df = spark.createDataFrame(rows, "seq bigint, partition int, key string, value string")
+    recs = df.select("seq", "partition", "key", df["value"].isNull().alias("tombstone")).distinct()
+    got = {r["partition"]: tuple(r)[1:] for r in compaction_savings(recs).collect()}
+    # records, null_key_records, keys, live_keys, removable
+    assert got == {0: (6, 2, 2, 1, 5), 1: (4, 0, 2, 2, 2)}
