@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     and stop at the component minimum, so the loop ends when a round changes
     nothing.  Each round's labels are checkpointed to the session's checkpoint
     folder (a shared folder), so lineage and recovery after a lost executor stay
-    one round long.  Returns ``node, label``.
+    one round long.  Returns ``node, label``; a graph that has not settled
+    after ``max_rounds`` rounds raises rather than return partial labels.
     """
     work_dir(edges.sparkSession)  # makes sure a checkpoint folder is set
     sym = (
@@ -49,5 +50,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")

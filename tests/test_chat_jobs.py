@@ -121,3 +121,12 @@ def test_chat_rejects_split_received_lines(spark):
     assert landed == {1}
     received = {r[0] for r in rows if r[5] is None or r[5].lower() == "#dataeng"}
     assert landed | {i for i, _ in got} == received and not landed & {i for i, _ in got}
+
+
+def test_components_refuse_to_stop_unsettled(spark):
+    from tallybus.operators.graph import connected_components
+
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
+    edges = spark.createDataFrame(chain, "a string, b string")
+    with pytest.raises(RuntimeError, match="still changing"):
+        connected_components(edges, max_rounds=1)
