@@ -67,9 +67,16 @@ def compaction_savings(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.compaction_savings(distinct_records(raw))
 
 
+#: The landed table of each topic that subscriber groups name.
+TOPIC_TABLES = {"messages": "topic_messages", "envelopes": "envelope_frames"}
+
+
 def subscriber_backlog(spark: SparkSession, base_dir: str, topic: str = "messages") -> DataFrame:
-    """Per subscriber group and topic partition: records owed on subscribing."""
-    records = topic_records(spark, base_dir, "partition", "offset", "appended_at")
+    """Per subscriber group of ``topic`` and topic partition: records owed on subscribing."""
+    if topic not in TOPIC_TABLES:
+        raise ValueError(f"unknown topic {topic!r}; known: {sorted(TOPIC_TABLES)}")
+    landed = read_table(spark, base_dir, TOPIC_TABLES[topic])
+    records = distinct_records(landed, "partition", "offset", "appended_at")
     return R.subscriber_backlog(records, read_table(spark, base_dir, "consumer_groups"), topic)
 
 

@@ -150,3 +150,19 @@ def test_compaction_savings_by_hand(spark):
     got = {r["partition"]: tuple(r)[1:] for r in compaction_savings(recs).collect()}
     # records, null_key_records, keys, live_keys, removable
     assert got == {0: (6, 2, 2, 1, 5), 1: (4, 0, 2, 2, 2)}
+
+
+def test_subscriber_backlog_of_envelope_topic(spark, sf001):
+    want = duck(
+        """WITH r AS (SELECT DISTINCT seq, partition, "offset", appended_at FROM envelope_frames),
+           g AS (SELECT group_name, start, joined_at FROM consumer_groups WHERE topic = 'envelopes')
+           SELECT group_name, partition, count(*)::BIGINT AS records, min("offset") AS first_offset,
+                  max("offset") AS last_offset, min(appended_at) AS first_appended_at,
+                  max(appended_at) AS last_appended_at
+           FROM g JOIN r ON g.start = 'earliest' OR (g.start = 'latest' AND r.appended_at > g.joined_at)
+           GROUP BY group_name, partition""",
+        sf001,
+    )
+    assert_same(P.subscriber_backlog(spark, sf001, topic="envelopes"), want)
+    with pytest.raises(ValueError, match="unknown topic"):
+        P.subscriber_backlog(spark, sf001, topic="nope")
