@@ -8,6 +8,7 @@ rather than from a join or a single-partition window.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,45 +135,53 @@ def subscriber_backlog(records: DataFrame, groups: DataFrame, topic: str = "mess
     at least one record: count, offset range and append-time range.
 
     Joining every record to every group would multiply the topic by the group
-    count.  Instead the distinct join times (bounded by ``max_groups``, and
-    checked) cut each partition into time slices; records are counted per
-    (partition, slice) in one partially aggregated pass, and only that small
-    slice table meets the groups, each group taking the slices after its join.
+    count.  Instead the distinct join times (at most one per group, and the
+    groups are counted) cut each partition into time slices; records are
+    counted per (partition, slice) in one partially aggregated pass, and only
+    that small slice table meets the groups, each group taking the slices
+    after its join.
     """
+    spark = records.sparkSession
     subs = groups.where(F.col("topic") == topic).select("group_name", "start", "joined_at")
     if subs.limit(max_groups + 1).count() > max_groups:
         raise ValueError(f"more than {max_groups} subscriber groups to report at once")
-    bounds_rows = (
-        subs.where((F.col("start") == "latest") & F.col("joined_at").isNotNull())
+    bounds = [
+        r["b"]
+        for r in subs.where((F.col("start") == "latest") & F.col("joined_at").isNotNull())
         .select(F.unix_micros("joined_at").alias("b"))
         .distinct()
         .orderBy("b")
-        .limit(max_groups + 1)
         .collect()
+    ]
+    # A record's slice is the number of join times strictly before its append
+    # time: a binary search over the sorted join times (Bucketizer), run as
+    # ``micros - 1`` against splits that include their lower bound.  Times
+    # below 2**53 microseconds (year 2255) are exact as doubles.
+    micros = F.coalesce((F.unix_micros("appended_at") - 1).cast("double"), F.lit(float("-inf")))
+    stamped = records.select("partition", "offset", "appended_at", micros.alias("__m"))
+    if bounds:
+        splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+        stamped = Bucketizer(splits=splits, inputCol="__m", outputCol="__slice").transform(stamped)
+        stamped = stamped.withColumn("slice", F.col("__slice").cast("int"))
+    else:
+        stamped = stamped.withColumn("slice", F.lit(0))
+    slices = stamped.groupBy("partition", "slice").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("offset").alias("lo"),
+        F.max("offset").alias("hi"),
+        F.min("appended_at").alias("first_at"),
+        F.max("appended_at").alias("last_at"),
+    )
+    # A latest group joined at the j-th join time (1-based) is owed slices j and later.
+    cut_index = spark.createDataFrame([(b, j) for j, b in enumerate(bounds, start=1)], "b bigint, j int")
+    latest = (
+        subs.where((F.col("start") == "latest") & F.col("joined_at").isNotNull())
+        .withColumn("b", F.unix_micros("joined_at"))
+        .join(F.broadcast(cut_index), "b")
+        .select("group_name", F.col("j").alias("from_slice"))
     )
-    bounds = [r["b"] for r in bounds_rows]
-    cuts = F.array(*[F.lit(b).cast("bigint") for b in bounds]) if bounds else F.array().cast("array<bigint>")
-
-    def slice_of(micros):
-        # Number of join times strictly before ``micros`` (0 when it is null).
-        return F.size(F.filter(cuts, lambda b: b < micros))
-
-    slices = (
-        records.select("partition", "offset", "appended_at", slice_of(F.unix_micros("appended_at")).alias("slice"))
-        .groupBy("partition", "slice")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("offset").alias("lo"),
-            F.max("offset").alias("hi"),
-            F.min("appended_at").alias("first_at"),
-            F.max("appended_at").alias("last_at"),
-        )
-    )
-    first_slice = (
-        F.when(F.col("start") == "earliest", F.lit(0))
-        .when((F.col("start") == "latest") & F.col("joined_at").isNotNull(), slice_of(F.unix_micros("joined_at")) + F.lit(1))
-    )
-    owed_from = subs.select("group_name", first_slice.alias("from_slice")).where(F.col("from_slice").isNotNull())
+    earliest = subs.where(F.col("start") == "earliest").select("group_name", F.lit(0).alias("from_slice"))
+    owed_from = earliest.unionByName(latest)
     # Both sides are small: groups are counted above, slices number partitions x (join times + 1).
     owed = F.broadcast(owed_from).join(slices, F.col("slice") >= F.col("from_slice"))
     return owed.groupBy("group_name", "partition").agg(
