@@ -18,12 +18,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybus.llm.tokens import Encoder, encode_words, share_file
-from tallybus.llm.words import Remembered, Words, once_per_worker, slices
+from tallybus.llm.tokens import share_file, vocabulary_encoder
+from tallybus.llm.words import Words, slices
 from tallybus.session import work_dir
 
 
@@ -113,8 +112,7 @@ def plan_sequences(pieces: dict[int, int], capacity: int) -> Plan:
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, with_ids: bool = False) -> DataFrame:
     """Encode ``text`` and cut only what is longer than ``capacity`` tokens.
 
-    The tokenizer file must be for a tokenizer that drops white space and never
-    joins characters across it.  Each document ends with the token ``end``; a
+    The tokenizer file must be one that ``VocabularyEncoder`` can serve.  Each document ends with the token ``end``; a
     null or empty text is that token alone.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it),
@@ -124,11 +122,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
     name = share_file(docs, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_worker(f"encoder {name}", lambda: Encoder(SparkFiles.get(name)))
-        encoded = once_per_worker(f"word ids {name}", lambda: Remembered(lambda words: encode_words(encoder, words)))
+        encode_vocabulary = vocabulary_encoder(name)
         for batch in slices(batches):
-            words = Words(batch.column("text"))
-            sizes, packed = encoded(words.vocabulary.to_pylist())
+            words = Words(batch.column("text"), lower=True)
+            sizes, packed = encode_vocabulary(words.vocabulary)
             flat = np.frombuffer(b"".join(packed), "<u4")
             size = sizes[words.codes]
             before = np.cumsum(size) - size

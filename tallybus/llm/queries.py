@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybus.llm import language, packing, quality, tokens
+from tallybus.llm import language, neardup, packing, passages, quality, tokens
 from tallybus.sources.tables import read_table
 
 
@@ -44,3 +44,15 @@ def packed_documents(spark: SparkSession, tables: str, tokenizer: str | None = N
     """Every document's tokens, packed into as few sequences of 2048 as best fit finds."""
     docs = read_table(spark, tables, "documents")
     return packing.pack(packing.cut_documents(docs, tokenizer or _tokenizer()))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word shingles, directly or through others."""
+    return neardup.near_duplicates(read_table(spark, tables, "documents"), shingle=4)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts and a digest of every document after removing passages found in earlier ones."""
+    kept = passages.remove_repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -106,18 +106,39 @@ def count_in_chunks(text: str, token_starts: Callable[[str], list[int]], chunk:
     return total + len(starts) - bisect_left(starts, begin)
 
 
-def encode_words(encoder: Encoder, words: list[str]) -> list[np.ndarray]:
-    """Of each word, the number of its tokens and their ids, as the bytes of unsigned 32-bit numbers."""
-    ids = encoder.ids(words)
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    packed = np.empty(len(ids), object)
-    packed[:] = [np.array(x, "<u4").tobytes() for x in ids]
-    return [sizes, packed]
+class VocabularyEncoder:
+    """Token ids of distinct words, for tokenizers whose tokens never reach across white space.
+
+    The tokenizer must also ignore the case of ASCII letters and never join a
+    letter with punctuation after it.  Punctuation at the end of a word is then
+    encoded apart, so that a word is encoded once wherever it stands.
+    """
+
+    ENDING = r"(\p{L})[!-&(-=?@\[-`{-~]+$"  # without the apostrophe of contractions and the end of special tokens
+
+    def __init__(self, encoder: Encoder):
+        self.known = Remembered(lambda words: self.encode(encoder, words))
+
+    @staticmethod
+    def encode(encoder: Encoder, words: list[str]) -> list[np.ndarray]:
+        ids = encoder.ids(words)
+        packed = np.empty(len(ids), object)
+        packed[:] = [np.array(x, "<u4").tobytes() for x in ids]
+        return [packed]
+
+    def __call__(self, vocabulary: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+        """Of each word, the number of tokens and their ids as the bytes of unsigned 32-bit numbers."""
+        stems = pc.replace_substring_regex(vocabulary, self.ENDING, r"\1").to_pylist()
+        endings = [word[len(stem) :] for word, stem in zip(vocabulary.to_pylist(), stems)]
+        [packed] = self.known([*dict.fromkeys([*stems, *endings])])
+        by_word = dict(zip(dict.fromkeys([*stems, *endings]), packed))
+        joined = [by_word[stem] + by_word[ending] for stem, ending in zip(stems, endings)]
+        return np.fromiter(map(len, joined), np.int64, len(joined)) // 4, joined
 
 
-def count_words(encoder: Encoder, words: list[str]) -> list[np.ndarray]:
-    """The number of tokens of each word."""
-    return [np.fromiter(map(len, encoder.ids(words)), np.int64, len(words))]
+def vocabulary_encoder(name: str) -> VocabularyEncoder:
+    """This worker's encoder for a tokenizer file sent with ``share_file``."""
+    return once_per_worker(f"vocabulary {name}", lambda: VocabularyEncoder(Encoder(SparkFiles.get(name))))
 
 
 def share_file(docs: DataFrame, path: str) -> str:
@@ -129,9 +150,9 @@ def share_file(docs: DataFrame, path: str) -> str:
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, words_apart: bool = False) -> DataFrame:
     """Count the tokens of every row's ``text`` with the tokenizer file at ``tokenizer``.
 
-    ``words_apart`` may be set for tokenizers that drop white space and never
-    join characters across it: shorter texts are then encoded word by word,
-    each distinct word once, which gives the same tokens sooner.
+    ``words_apart`` may be set for tokenizers that ``VocabularyEncoder`` can
+    serve: shorter texts are then encoded word by word, each distinct word
+    once, which gives the same tokens sooner.
 
     Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit``
     (more than ``limit`` tokens).  Null and empty texts have no tokens.
@@ -140,14 +161,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, words_apart
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = once_per_worker(f"encoder {name}", lambda: Encoder(SparkFiles.get(name)))
-        word_sizes = once_per_worker(f"word sizes {name}", lambda: Remembered(lambda words: count_words(encoder, words)))
+        encode_vocabulary = vocabulary_encoder(name) if words_apart else None
         for batch in slices(batches):
             texts = pc.fill_null(batch.column("text"), "")
             huge = pc.greater(pc.utf8_length(texts), CHUNK)
             rest = pc.if_else(huge, "", texts)
-            if words_apart:
-                words = Words(rest)
-                n = words.sums(word_sizes(words.vocabulary.to_pylist())[0][words.codes])
+            if encode_vocabulary:
+                words = Words(rest, lower=True)
+                n = words.sums(encode_vocabulary(words.vocabulary)[0][words.codes])
             else:
                 n = np.fromiter(map(len, encoder.ids(rest.to_pylist())), np.int64, len(rest))
             for k in np.flatnonzero(huge.to_numpy(zero_copy_only=False)):

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at a time; working arrays take about ten times as much.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -123,7 +123,7 @@ class Remembered:
     ``compute`` takes a list of words and returns arrays with a row for each.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], most: int = 500_000):
+    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], most: int = 400_000):
         self.compute, self.most = compute, most
         self.rows: dict[str, int] = {}
         self.results: list[np.ndarray] = []
