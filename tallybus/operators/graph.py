@@ -8,47 +8,47 @@ from pyspark.sql import functions as F
 from tallybus.session import work_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` has columns ``a`` and ``b`` (any orderable type).  Each round
-    first takes the minimum label over a node's neighbours (one join and one
-    partial-aggregated group-by), then jumps pointers: a node adopts the label
-    of its label, which halves long chains each round.  Labels only decrease
-    and stop at the component minimum, so the loop ends when a round changes
-    nothing.  Each round's labels are checkpointed to the session's checkpoint
-    folder (a shared folder), so lineage and recovery after a lost executor stay
-    one round long.  Returns ``node, label``; a graph that has not settled
-    after ``max_rounds`` rounds raises rather than return partial labels.
+    ``edges`` has columns ``a`` and ``b`` (any orderable type); an edge from a
+    node to itself makes the node known without linking it.  Each round rewires
+    the graph in two steps: every node's larger neighbours, then its smaller
+    ones, are linked to the smallest node around it.  Long chains shrink
+    quickly whatever their order, and the rounds end when each component is a
+    star around its smallest node.  Minima are aggregated before they are
+    joined back, so a node with very many neighbours is no single task's work.
+    Each round is checkpointed to the session's checkpoint folder, so recovery
+    after a lost executor stays one round long.  Returns ``node, label``; nulls
+    are ignored.
     """
     work_dir(edges.sparkSession)  # makes sure a checkpoint folder is set
-    sym = (
-        edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = sym.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "node")
-    for _ in range(max_rounds):
-        neighbour_min = (
-            sym.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("dl")), "dst")
-            .groupBy("src")
-            .agg(F.min("dl").alias("m"))
-        )
-        spread = labels.join(neighbour_min, labels["node"] == neighbour_min["src"]).select(
-            "node", F.least("label", "m").alias("label")
-        )
-        parent = spread.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = spread.join(parent, spread["label"] == parent["p"]).select("node", F.least("label", "pl").alias("label"))
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
+    edges = edges.where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    before = None
+    while before != (after := _fingerprint(links)):
+        before = after
+        links = _link_smaller(_link_larger(links)).checkpoint()
+    return nodes.join(links, nodes["node"] == links["high"], "left").select("node", F.coalesce("low", "node").alias("label"))
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest among the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    smallest = both.groupBy("high").agg(F.least("high", F.min("low")).alias("smallest"))
+    larger = links.select(F.col("low").alias("high"), F.col("high").alias("larger"))
+    return larger.join(smallest, "high").select(F.col("larger").alias("high"), F.col("smallest").alias("low")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    moved = links.join(smallest, "high").where("low != smallest").select(F.col("low").alias("high"), F.col("smallest").alias("low"))
+    return moved.unionByName(smallest.withColumnRenamed("smallest", "low")).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Changes when the set of links does: their number and the sum of their hashes."""
+    hashed = F.xxhash64("high", "low").cast("decimal(38,0)")
+    return tuple(links.agg(F.count("*"), F.sum(hashed)).first())
