@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybus.llm import language, neardup, packing, passages, quality, tokens
+from tallybus.llm import extraction, language, neardup, packing, passages, quality, tokens, vectors
 from tallybus.sources.tables import read_table
 
 
@@ -56,3 +56,14 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     kept = passages.remove_repeated_passages(read_table(spark, tables, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    embeddings = read_table(spark, tables, "embeddings")
+    return vectors.nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_main_text(read_table(spark, tables, "pages"))
