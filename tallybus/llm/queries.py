@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybus.llm import extraction, language, neardup, packing, passages, quality, tokens, vectors
+from tallybus.llm import extraction, language, neardup, packing, passages, quality, scoring, segmentation, tokens, vectors
 from tallybus.sources.tables import read_table
 
 
@@ -67,3 +67,16 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return extraction.extract_main_text(read_table(spark, tables, "pages"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The log probability of every document under a language model that never saw the held-out fifth (fold 1)."""
+    docs = read_table(spark, tables, "documents")
+    found = scoring.score_texts(docs, _fold() != 1)
+    return found.select("doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sampled_turn_segmentations(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Three sampled segmentations of every conversation turn, for training on varied subwords."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentation.sample_segmentations(read_table(spark, tables, "conversations"), ["conv_id", "turn"], model)

@@ -78,7 +78,7 @@ def scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
     return np.r_[np.arange(start), alive]
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, probes: float = 0.25) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, probes: float = 0.65) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each row of ``queries``, apart from the query's own ``vec_id``.
 
     Both have ``vec_id`` and ``embedding``.  ``probes`` is the share of the
