@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
 
     from tallybus.session import build_session
 
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     result = registry[args.job](spark, args.tables)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -7,7 +7,7 @@ vector per frequent word, or ``k`` cluster centres) lives on the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -41,18 +41,16 @@ def word_vectors(
 
 
 def message_clusters(records: DataFrame, k: int = 8, features: int = 1 << 12, max_iter: int = 20, seed: int = 7):
-    """Cluster records by word content: hashed TF-IDF, unit length, k-means.
+    """Cluster records by word content: hashed TF-IDF, unit length, bisecting k-means.
 
-    Centres start from randomly drawn records: the default k-means|| start
-    seeds on outliers of sparse text vectors and leaves clusters of one.
+    Splitting one cluster at a time needs two good centres at once rather than
+    ``k``, so clear topics are found from any start.
     Returns ``(assignments, model)`` with one ``seq, cluster`` row per record.
     """
     docs = _token_arrays(records, keep=("seq",))
     tf = HashingTF(numFeatures=features, inputCol="tokens", outputCol="tf").transform(docs)
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
     unit = Normalizer(inputCol="tfidf", outputCol="features").transform(idf.transform(tf))
-    model = KMeans(
-        k=k, maxIter=max_iter, seed=seed, initMode="random", featuresCol="features", predictionCol="cluster"
-    ).fit(unit)
+    model = BisectingKMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster").fit(unit)
     assigned = model.transform(unit).select("seq", F.col("cluster").cast("int").alias("cluster"))
     return assigned, model

@@ -11,8 +11,8 @@ from tallybus.sources.tables import read_table
 
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated vocabulary size of the topic (within 2%)."""
-    return S.approx_distinct(words_only(topic_records(spark, base_dir, "value")))
+    """Estimated vocabulary size of the topic (within 2%); copies of a record add no word."""
+    return S.approx_distinct(words_only(read_table(spark, base_dir, "topic_messages").select("value")))
 
 
 def approx_top_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:

@@ -191,10 +191,12 @@ def message_log_stream(spark: SparkSession, base_dir: str, run_folder: str | Non
     records = _topic(spark, base_dir, "key", "value")
 
     def log_and_pass(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         lines = S.message_log(batch)
         batch_writer(f"{root}/log", fmt="text")(lines.select("line"), batch_id)
         batch_writer(f"{root}/lines")(lines, batch_id)
         batch_writer(f"{root}/records")(batch, batch_id)
+        batch.unpersist()
 
     query = (
         records.writeStream.queryName("message_log")
@@ -218,8 +220,10 @@ def peek_message_metrics(spark: SparkSession, base_dir: str, run_folder: str | N
     records = _topic(spark, base_dir, "key", "value").observe("peek", *S.peek_metrics())
 
     def pass_and_measure(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # computed once, so that the observed metrics count once
         batch_writer(f"{root}/records")(batch, batch_id)
         batch_writer(f"{root}/metrics")(batch.agg(*S.peek_metrics()), batch_id)
+        batch.unpersist()
 
     query = (
         records.writeStream.queryName("peek_messages")
@@ -300,7 +304,7 @@ def stream_consume_envelopes(spark: SparkSession, base_dir: str, run_folder: str
         try:
             begin = S.saved_start(spark, folder, joined_at)
             frames = table_stream(spark, base_dir, "envelope_frames").select("seq", "key", "frame", "appended_at")
-            fresh = frames.dropDuplicates(["seq"]).where(F.col("appended_at") > F.lit(begin))
+            fresh = frames.where(F.col("appended_at") > F.lit(begin)).dropDuplicates(["seq"])
 
             def route(batch: DataFrame, batch_id: int, group=name, folder=folder) -> None:
                 classified = E.classify_frames(batch, reg).persist()

@@ -17,32 +17,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-#: Inputs up to this many bytes are spread over all cores before text work.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (file sizes for a scan), if known."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def spread(df: DataFrame, partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Round-robin a small input over all cores before CPU-heavy text work.
-
-    Parquet splits a file by row group, so a file written as one large row
-    group is read by a single task however many splits the scan reports, and
-    tokenizing after it would run on one core.  Inputs below ``max_bytes`` are
-    therefore spread with a round-robin shuffle, which is cheap at that size.
-    Larger inputs span many files or row groups and are left as they are, so
-    at scale this adds no shuffle.
-    """
-    size = estimated_bytes(df)
-    if size is None or size > max_bytes:
-        return df
-    spark = df.sparkSession
-    return df.repartition(partitions or spark.sparkContext.defaultParallelism)

@@ -65,18 +65,16 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def state_table(spark: SparkSession, checkpoint: str, key_fields: list[str], max_operators: int = 8) -> DataFrame:
+def state_table(spark: SparkSession, checkpoint: str, key_fields: list[str]) -> DataFrame:
     """The current state of a stateful operator as a table (read-only).
 
     Finds the operator whose state key has exactly ``key_fields`` and returns
     its keys and values flattened.  Reads the last committed micro-batch and
     changes neither the state nor the stream's position.
     """
-    for op in range(max_operators):
-        try:
-            st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        except Exception:
-            break
+    operators = spark.read.format("state-metadata").load(checkpoint).select("operatorId").distinct().orderBy("operatorId")
+    for row in operators.collect():
+        st = spark.read.format("statestore").option("operatorId", row["operatorId"]).load(checkpoint)
         names = [f.name for f in st.schema["key"].dataType.fields]
         if names == key_fields:
             return st.select("key.*", "value.*")

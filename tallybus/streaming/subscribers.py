@@ -48,10 +48,9 @@ def start_delivery(
     ``records`` is the topic stream.  With ``start``, only records appended
     strictly after it are delivered.  Copies of a record are delivered once.
     """
-    rows = records.dropDuplicates([id_col])
-    if start is not None:
-        rows = rows.where(F.col("appended_at") > F.lit(start))
-    out = rows.select(F.lit(group).alias("subscriber"), id_col, "key", "value")
+    # Copies share their append time, so filtering first keeps older records out of the state.
+    rows = records if start is None else records.where(F.col("appended_at") > F.lit(start))
+    out = rows.dropDuplicates([id_col]).select(F.lit(group).alias("subscriber"), id_col, "key", "value")
     return (
         out.writeStream.queryName(f"deliver-{group}")
         .option("checkpointLocation", f"{group_folder}/checkpoint")

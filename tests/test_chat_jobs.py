@@ -56,7 +56,7 @@ def test_nick_identity_groups_match_union_find(spark, request, data):
         if nick is None or text is None:
             continue
         a, b = nick.strip().lower(), text.strip().lower()
-        if a and b and a != b:
+        if a and b:
             edges.append((a, b))
     want = _components(edges)
     got = {r["nick"]: (r["identity"], r["group_size"]) for r in P.nick_identity_groups(spark, base).collect()}
@@ -123,10 +123,11 @@ def test_chat_rejects_split_received_lines(spark):
     assert landed | {i for i, _ in got} == received and not landed & {i for i, _ in got}
 
 
-def test_components_refuse_to_stop_unsettled(spark):
+def test_components_settle_chains_in_any_order(spark):
     from tallybus.operators.graph import connected_components
 
-    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
-    edges = spark.createDataFrame(chain, "a string, b string")
-    with pytest.raises(RuntimeError, match="still changing"):
-        connected_components(edges, max_rounds=1)
+    # Ordered so that the smallest number has to pass every other one on its way.
+    chain = [0, *range(1000, 0, -1)]
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), (2000, 2000)], "a bigint, b bigint")
+    got = {r["node"]: r["label"] for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(chain, 0), 2000: 2000}
