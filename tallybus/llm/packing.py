@@ -123,10 +123,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_vocabulary = vocabulary_encoder(name)
-        for batch in slices(batches):
+        for batch in slices(batches, size=10 << 20):
             words = Words(batch.column("text"), lower=True)
             sizes, packed = encode_vocabulary(words.vocabulary)
-            flat = np.frombuffer(b"".join(packed), "<u4")
+            flat = np.frombuffer(packed, "<u4")
             size = sizes[words.codes]
             before = np.cumsum(size) - size
             source = np.repeat((np.cumsum(sizes) - sizes)[words.codes] - before, size) + np.arange(size.sum())

@@ -10,6 +10,7 @@ whole rest of the text.
 
 from __future__ import annotations
 
+import struct
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -123,17 +124,23 @@ class VocabularyEncoder:
     def encode(encoder: Encoder, words: list[str]) -> list[np.ndarray]:
         ids = encoder.ids(words)
         packed = np.empty(len(ids), object)
-        packed[:] = [np.array(x, "<u4").tobytes() for x in ids]
-        return [packed]
-
-    def __call__(self, vocabulary: pa.Array) -> tuple[np.ndarray, list[bytes]]:
-        """Of each word, the number of tokens and their ids as the bytes of unsigned 32-bit numbers."""
-        stems = pc.replace_substring_regex(vocabulary, self.ENDING, r"\1").to_pylist()
-        endings = [word[len(stem) :] for word, stem in zip(vocabulary.to_pylist(), stems)]
-        [packed] = self.known([*dict.fromkeys([*stems, *endings])])
-        by_word = dict(zip(dict.fromkeys([*stems, *endings]), packed))
-        joined = [by_word[stem] + by_word[ending] for stem, ending in zip(stems, endings)]
-        return np.fromiter(map(len, joined), np.int64, len(joined)) // 4, joined
+        packed[:] = [struct.pack(f"<{len(x)}I", *x) for x in ids]
+        return [np.fromiter(map(len, ids), np.int64, len(ids)), packed]
+
+    def __call__(self, vocabulary: pa.Array) -> tuple[np.ndarray, bytes]:
+        """The number of tokens of each word, and the ids of all in turn as the bytes of unsigned 32-bit numbers."""
+        stems = pc.replace_substring_regex(vocabulary, self.ENDING, r"\1")
+        cut = np.flatnonzero(pc.not_equal(pc.binary_length(stems), pc.binary_length(vocabulary)).to_numpy(zero_copy_only=False))
+        pairs = zip(vocabulary.take(pa.array(cut)).to_pylist(), stems.take(pa.array(cut)).to_pylist())
+        endings, of_cut = np.unique(np.array(["", *(word[len(stem) :] for word, stem in pairs)], object), return_inverse=True)
+        ending = np.full(len(vocabulary), of_cut[0])
+        ending[cut] = of_cut[1:]
+        stems = stems.dictionary_encode()
+        stem = stems.indices.to_numpy()
+        sizes, packed = self.known([*stems.dictionary.to_pylist(), *endings])
+        ending += len(stems.dictionary)
+        parts = np.column_stack([packed[stem], packed[ending]]).ravel()
+        return sizes[stem] + sizes[ending], b"".join(parts.tolist())
 
 
 def vocabulary_encoder(name: str) -> VocabularyEncoder:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -123,18 +124,20 @@ class Remembered:
     ``compute`` takes a list of words and returns arrays with a row for each.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], most: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], most: int = 600_000):
         self.compute, self.most = compute, most
         self.rows: dict[str, int] = {}
         self.results: list[np.ndarray] = []
 
     def __call__(self, words: list[str]) -> list[np.ndarray]:
-        new = [w for w in words if w not in self.rows]
-        if len(self.rows) + len(new) > self.most:
-            self.rows, self.results, new = {}, [], words
-        if new or not self.results:
+        at = np.fromiter(map(self.rows.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        if len(self.rows) + len(missing) > self.most:
+            self.rows, self.results, missing = {}, [], np.arange(len(words))
+        if len(missing) or not self.results:
+            new = [*dict.fromkeys(words[k] for k in missing)]
             found = self.compute(new)
             self.results = [np.concatenate(x) for x in zip(self.results, found)] if self.results else found
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+            at[missing] = [self.rows[words[k]] for k in missing]
         return [x[at] for x in self.results]
