@@ -92,6 +92,31 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(minwise, schema)
 
 
+class IdFilter:
+    """Lets through all rows with a wanted ``doc_id`` and few others, without moving texts between machines.
+
+    It holds a bit for each possible value of a hash, 8 MB at most however many ids there are.
+    """
+
+    BITS = 1 << 26
+
+    def __init__(self, ids: DataFrame):
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(self.BITS))
+        bits = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        self.buckets = ids.sparkSession.sparkContext.broadcast({r["bucket"]: bytes(r["bits"]) for r in bits.collect()})
+
+    def hashed(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with the columns that ``rows`` looks at."""
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(self.BITS))
+        return docs.withColumns({"_bucket": F.bitmap_bucket_number(place), "_bit": F.bitmap_bit_position(place)})
+
+    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = self.buckets.value
+        for batch in batches:
+            places = zip(batch.column("_bucket").to_pylist(), batch.column("_bit").to_pylist())
+            yield batch.filter(pa.array([b in buckets and bool(buckets[b][k >> 3] >> (k & 7) & 1) for b, k in places], pa.bool_()))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are at least ``percent`` similar."""
 
@@ -99,19 +124,19 @@ def confirmed(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, size: in
     def agree(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series((np.stack(left) == np.stack(right)).mean(1) >= AGREEMENT if len(left) else [], dtype=bool)
 
+    left = signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
+    right = signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
+    likely = pairs.distinct().join(left, "a").join(right, "b").where(agree("left", "right")).select("a", "b").checkpoint()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    wanted = IdFilter(likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(wanted.rows(batches)):
             hashed, bounds = shingles(batch.column("text"), size)
             found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashed.view(np.int64)))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "found": found})
 
-    left = signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
-    right = signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
-    likely = pairs.distinct().join(left, "a").join(right, "b").where(agree("left", "right")).select("a", "b").checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    full = texts.mapInArrow(sets, f"doc_id {kind}, found array<long>")
+    full = wanted.hashed(docs.select("doc_id", "text")).mapInArrow(sets, f"doc_id {kind}, found array<long>").dropDuplicates(["doc_id"]).checkpoint()
     both = likely.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
