@@ -88,9 +88,11 @@ def fit_language_model(
     finally:
         counts.unpersist()
     scores = np.full((len(kept), len(languages)), 0.1)
+    most = max(totals.values(), default=1)
     for k, language in enumerate(languages):
         total = kept["size"].map({size: t for (x, size), t in totals.items() if x == language}).fillna(0) + 1
-        scores[:, k] = np.log((kept[f"n{k}"] + 0.1) / total)
+        # What a language lacks has the same small share in each, or languages with little text would win.
+        scores[:, k] = np.log(kept[f"n{k}"] / total + 0.1 / most)
     return LanguageModel(languages, {item: k for k, item in enumerate(kept["item"])}, scores.astype(np.float32))
 
 
