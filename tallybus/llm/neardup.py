@@ -8,13 +8,15 @@ follows a second branch, so that similar pairs don't die out on long paths.
 Nodes with few documents are compared exhaustively; larger ones branch on.
 
 Copies would keep large nodes together forever.  Therefore equal sets are
-merged first, then every document is compared with one member of each of its
-first nodes, and from there on only documents of different groups are compared.
+merged first, then every document is compared with the likeliest of the first
+members of its nodes, and from there on only documents of different groups are
+compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,7 @@ from tallybus.session import work_dir
 FUNCTIONS = 64
 TREES = 12
 #: Nodes up to this size are compared exhaustively.
-SMALL = 24
+SMALL = 1000
 DEPTH = 24
 #: Pairs whose minwise shingles agree less often are not looked at further.  At similarity 0.8, agreement in under
 #: 0.5 of 64 functions has a probability of about one in a hundred million.
@@ -58,7 +60,10 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def describe(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, the number of shingles, two hashes of the whole set, and its minwise shingles (null for no set)."""
+    """``doc_id``, the number of shingles, two hashes of the whole set, and its minwise shingles (none for no set).
+
+    ``sketch`` has the lowest byte of each minwise shingle, which is enough to estimate how similar two sets are.
+    """
     multipliers = np.random.default_rng(5).integers(0, 1 << 63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def minwise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +81,7 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
                     sums[0, some] = np.add.reduceat(hashed, bounds[some])
                     sums[1, some] = np.add.reduceat(mix(hashed), bounds[some])
             offsets = np.r_[0, np.cumsum(n > 0)] * FUNCTIONS
+            sketches = least.astype(np.uint8).tobytes()
             signature = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(least.ravel()))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -84,11 +90,12 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
                     "set_a": pa.array(sums[0].view(np.int64)),
                     "set_b": pa.array(sums[1].view(np.int64)),
                     "signature": signature,
+                    "sketch": pa.array([sketches[a:b] for a, b in zip(offsets, offsets[1:])], pa.binary()),
                 }
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_shingles long, set_a long, set_b long, signature array<int>"
+    schema = f"doc_id {kind}, n_shingles long, set_a long, set_b long, signature array<int>, sketch binary"
     return docs.select("doc_id", "text").mapInArrow(minwise, schema)
 
 
@@ -117,16 +124,66 @@ class IdFilter:
             yield batch.filter(pa.array([b in buckets and bool(buckets[b][k >> 3] >> (k & 7) & 1) for b, k in places], pa.bool_()))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are at least ``percent`` similar."""
+def agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The share of minwise shingles that the sketches in each row of two matrices have in common."""
+    return (left == right).mean(1) if len(left) else np.zeros(0)
+
+
+def sketch_matrix(sketches: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, FUNCTIONS)
 
-    @F.pandas_udf("boolean")
-    def agree(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(left) == np.stack(right)).mean(1) >= AGREEMENT if len(left) else [], dtype=bool)
 
-    left = signatures.select(F.col("doc_id").alias("a"), F.col("signature").alias("left"))
-    right = signatures.select(F.col("doc_id").alias("b"), F.col("signature").alias("right"))
-    likely = pairs.distinct().join(left, "a").join(right, "b").where(agree("left", "right")).select("a", "b").checkpoint()
+def likeliest(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """For each ``b`` the ``a`` whose sketch is most like its own, if that is likely enough."""
+
+    @F.pandas_udf("double")
+    def agree(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series(agreement(sketch_matrix(left), sketch_matrix(right)))
+
+    both = pairs.distinct().join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+    rated = both.select("a", "b", agree("left", "right").alias("agreement")).where(F.col("agreement") >= AGREEMENT)
+    return rated.groupBy("b").agg(F.max_by("a", "agreement").alias("a")).select("a", "b")
+
+
+def alike(nodes: DataFrame) -> DataFrame:
+    """Pairs of documents of different groups (``label``) in one node whose ``sketch`` makes them likely."""
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        node, label, sketch = table["node"].to_numpy(), table["label"].to_numpy(), sketch_matrix(table["sketch"].to_pylist())
+        found, step = [np.zeros((0, 2), np.int64)], 1
+        same = np.arange(len(node))
+        while len(same := same[same + step < len(node)]) and len(same := same[node[same] == node[same + step]]):
+            left = same[label[same] != label[same + step]]
+            left = left[agreement(sketch[left], sketch[left + step]) >= AGREEMENT]
+            found.append(np.column_stack([left, left + step]))
+            step += 1
+        left, right = np.concatenate(found).T
+        ids = table["doc_id"].combine_chunks()
+        return pa.RecordBatch.from_pydict({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None and not batch.num_rows:
+                continue
+            # The last node of a batch may go on in the next one.
+            cut = 0 if batch is None else int(np.searchsorted(batch.column("node").to_numpy(), batch.column("node")[-1].as_py()))
+            if batch is not None and cut:
+                rest.append(batch.slice(0, cut))
+            if rest and (batch is None or cut or rest[-1].column("node")[-1] != batch.column("node")[0]):
+                yield compare(pa.Table.from_batches(rest))
+                rest = []
+            if batch is not None:
+                rest.append(batch.slice(cut))
+
+    kind = nodes.schema["doc_id"].dataType.simpleString()
+    sorted_nodes = nodes.select("node", "doc_id", "label", "sketch").repartition("node").sortWithinPartitions("node", "doc_id")
+    return sorted_nodes.mapInArrow(search, f"a {kind}, b {kind}")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are at least ``percent`` similar."""
+    likely = pairs.distinct().checkpoint()
     kind = docs.schema["doc_id"].dataType.simpleString()
     wanted = IdFilter(likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
 
@@ -136,7 +193,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, size: in
             found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashed.view(np.int64)))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "found": found})
 
-    full = wanted.hashed(docs.select("doc_id", "text")).mapInArrow(sets, f"doc_id {kind}, found array<long>").dropDuplicates(["doc_id"]).checkpoint()
+    # Both joins read the same shuffled sets.
+    full = wanted.hashed(docs.select("doc_id", "text")).mapInArrow(sets, f"doc_id {kind}, found array<long>").dropDuplicates(["doc_id"])
     both = likely.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
@@ -152,13 +210,6 @@ def branches(nodes: DataFrame, level: int, similarity: float) -> DataFrame:
     return down.withColumn("node", F.xxhash64("tree", "node", function, F.element_at("signature", function + 1))).drop("way")
 
 
-def cross_pairs(nodes: DataFrame) -> DataFrame:
-    """All pairs of documents of different groups within a node."""
-    left = nodes.select("node", F.col("doc_id").alias("a"), F.col("label").alias("x"))
-    right = nodes.select("node", F.col("doc_id").alias("b"), F.col("label").alias("y"))
-    return left.join(right, "node").where("a < b AND x != y").select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) that chains of near-duplicates connect.
 
@@ -175,15 +226,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     described = describe(docs, shingle).checkpoint()
     filled = described.where("n_shingles > 0")
     equal = ["n_shingles", "set_a", "set_b"]
-    classes = filled.groupBy(equal).agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")).checkpoint()
-    signatures = classes.select("doc_id", "signature")
+    classes = filled.groupBy(equal).agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
+    classes = classes.checkpoint()
+    signatures, sketches = classes.select("doc_id", "signature"), classes.select("doc_id", "sketch")
 
     roots = signatures.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREES))))
     roots = roots.withColumn("node", F.col("tree").cast("long"))
     first = branches(roots, 0, percent / 100)
     shared = first.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("a")).where("size > 1")
     nodes = first.select("doc_id", "tree", "node").join(shared, "node").checkpoint()
-    links = confirmed(nodes.select("a", F.col("doc_id").alias("b")).where("a != b"), docs, signatures, shingle, percent).checkpoint()
+    first_pairs = likeliest(nodes.select("a", F.col("doc_id").alias("b")).where("a != b"), sketches)
+    links = confirmed(first_pairs, docs, shingle, percent).checkpoint()
 
     labels = connected_components(links).withColumnRenamed("node", "doc_id")
     nodes = nodes.select("doc_id", "tree", "node").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
@@ -192,7 +245,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         groups = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
         nodes = nodes.join(groups.where("low != high").select("node", "size"), "node").checkpoint()
         large = F.col("size") > (SMALL if level < DEPTH else 1 << 62)
-        found.append(cross_pairs(nodes.where(~large)))
+        found.append(alike(nodes.where(~large).join(sketches, "doc_id")))
         nodes = nodes.where(large).drop("size")
         if nodes.isEmpty():
             break
@@ -200,11 +253,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
-    links = links.unionByName(confirmed(pairs, docs, signatures, shingle, percent))
+    links = links.unionByName(confirmed(pairs, docs, shingle, percent))
 
     labels = connected_components(links)
     classes = classes.join(labels, classes["doc_id"] == labels["node"], "left")
     classes = classes.select(*equal, F.coalesce("label", "doc_id").alias("component_id"))
-    every = described.drop("signature").join(classes, equal, "left")
+    every = described.drop("signature", "sketch").join(classes, equal, "left")
     component = F.coalesce("component_id", "doc_id")
     return every.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
