@@ -36,6 +36,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return nodes.join(links, nodes["node"] == links["high"], "left").select("node", F.coalesce("low", "node").alias("label"))
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of the nodes 0 to ``n - 1``, the smallest that the links from ``a[i]`` to ``b[i]`` connect it with."""
+    root = np.arange(n)
+    while (apart := root[a] != root[b]).any():
+        x, y = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract(links: DataFrame) -> DataFrame:
     """Link each node to the smallest one that the links of its partition connect it with."""
 
@@ -48,12 +59,7 @@ def _contract(links: DataFrame) -> DataFrame:
         names, rank = coded.dictionary.take(order), np.empty(len(order), np.int64)
         rank[order.to_numpy()] = np.arange(len(order))
         a, b = rank[coded.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(order))
-        while (apart := root[a] != root[b]).any():
-            x, y = root[a[apart]], root[b[apart]]
-            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_connected(a, b, len(order))
         moved = np.flatnonzero(root != np.arange(len(root)))
         yield pa.RecordBatch.from_pydict({"high": names.take(pa.array(moved)), "low": names.take(pa.array(root[moved]))})
 
