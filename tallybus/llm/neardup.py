@@ -16,16 +16,16 @@ compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybus.llm.words import Words, mix, slices
-from tallybus.operators.graph import connected_components
+from tallybus.operators.graph import connected_components, smallest_connected
 from tallybus.session import work_dir
 
 #: Minwise functions; each tree takes them in an order of its own.
@@ -145,47 +145,65 @@ def likeliest(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return rated.groupBy("b").agg(F.max_by("a", "agreement").alias("a")).select("a", "b")
 
 
-def alike(nodes: DataFrame) -> DataFrame:
-    """Pairs of documents of different groups (``label``) in one node whose ``sketch`` makes them likely."""
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        node, label, sketch = table["node"].to_numpy(), table["label"].to_numpy(), sketch_matrix(table["sketch"].to_pylist())
-        found, step = [np.zeros((0, 2), np.int64)], 1
-        same = np.arange(len(node))
-        while len(same := same[same + step < len(node)]) and len(same := same[node[same] == node[same + step]]):
-            left = same[label[same] != label[same + step]]
-            left = left[agreement(sketch[left], sketch[left + step]) >= AGREEMENT]
-            found.append(np.column_stack([left, left + step]))
-            step += 1
-        left, right = np.concatenate(found).T
-        ids = table["doc_id"].combine_chunks()
-        return pa.RecordBatch.from_pydict({"a": ids.take(pa.array(left)), "b": ids.take(pa.array(right))})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
-        for batch in chain(batches, [None]):
-            if batch is not None and not batch.num_rows:
-                continue
-            # The last node of a batch may go on in the next one.
-            cut = 0 if batch is None else int(np.searchsorted(batch.column("node").to_numpy(), batch.column("node")[-1].as_py()))
-            if batch is not None and cut:
-                rest.append(batch.slice(0, cut))
-            if rest and (batch is None or cut or rest[-1].column("node")[-1] != batch.column("node")[0]):
-                yield compare(pa.Table.from_batches(rest))
-                rest = []
-            if batch is not None:
-                rest.append(batch.slice(cut))
+def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``node``, in tables that cut no node in two."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        node = batch.column("node").to_numpy()
+        if rest and rest[-1].column("node")[-1].as_py() != node[0]:
+            yield pa.Table.from_batches(rest)
+            rest = []
+        if cut := int(np.searchsorted(node, node[-1])):
+            yield pa.Table.from_batches([*rest, batch.slice(0, cut)])
+            rest = []
+        rest.append(batch.slice(cut))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def promising(nodes: DataFrame) -> DataFrame:
+    """The rows whose ``sketch`` is like that of a document of another group (``label``) in the same node."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_nodes(batches):
+            node, label = table["node"].to_numpy(), table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+            sketch = sketch_matrix(table["sketch"].to_pylist())
+            found, same, step = np.zeros(len(node), bool), np.arange(len(node)), 1
+            while len(same := same[same + step < len(node)]) and len(same := same[node[same] == node[same + step]]):
+                left = same[label[same] != label[same + step]]
+                left = left[agreement(sketch[left], sketch[left + step]) >= AGREEMENT]
+                found[left] = found[left + step] = True
+                step += 1
+            yield from table.select(["node", "doc_id"]).filter(pa.array(found)).to_batches()
 
     kind = nodes.schema["doc_id"].dataType.simpleString()
-    sorted_nodes = nodes.select("node", "doc_id", "label", "sketch").repartition("node").sortWithinPartitions("node", "doc_id")
-    return sorted_nodes.mapInArrow(search, f"a {kind}, b {kind}")
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are at least ``percent`` similar."""
-    likely = pairs.distinct().checkpoint()
+    together = nodes.select("node", "doc_id", "label", "sketch").repartition("node").sortWithinPartitions("node")
+    return together.mapInArrow(compare, f"node long, doc_id {kind}")
+
+
+def shared_shingles(row: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` sets have in common, given the set and value of every shingle."""
+    _, code, times = np.unique(shingle, return_inverse=True, return_counts=True)
+    row, code = row[times[code] > 1], code[times[code] > 1]
+    code = np.unique(code, return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    shared = np.zeros((n, n), np.float32)
+    width = max(1, (4 << 20) // n)
+    for low in range(0, code[-1] + 1 if len(code) else 0, width):
+        a, b = np.searchsorted(code, [low, low + width])
+        block = np.zeros((n, min(width, code[-1] + 1 - low)), np.float32)
+        block[row[a:b], code[a:b] - low] = 1
+        shared += block @ block.T
+    return shared
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and all shingles (``found``) of the documents in ``ids``, and of few others."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = IdFilter(likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    wanted = IdFilter(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(wanted.rows(batches)):
@@ -193,13 +211,46 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             found = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashed.view(np.int64)))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "found": found})
 
+    return wanted.hashed(docs.select("doc_id", "text")).mapInArrow(sets, f"doc_id {kind}, found array<long>").dropDuplicates(["doc_id"])
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are at least ``percent`` similar."""
+    likely = pairs.checkpoint()
     # Both joins read the same shuffled sets.
-    full = wanted.hashed(docs.select("doc_id", "text")).mapInArrow(sets, f"doc_id {kind}, found array<long>").dropDuplicates(["doc_id"])
+    full = full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), size)
     both = likely.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
     shared = F.size(F.array_intersect("left", "right"))
     return both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b")
 
 
+def links_in_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare the full sets of all documents of each node; ``a, b`` for each document and the first that links connect it with.
+
+    Links are followed inside the task, so that a node gives no more rows than it has documents.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_nodes(batches):
+            node = table["node"].to_numpy()
+            edges = np.flatnonzero(np.r_[True, np.diff(node) != 0, True])
+            for low, high in zip(edges, edges[1:]):
+                sets = table["found"].slice(low, high - low).combine_chunks()
+                n = pc.list_value_length(sets).to_numpy()
+                shared = shared_shingles(np.repeat(np.arange(len(n)), n), sets.flatten().to_numpy(), len(n))
+                a, b = np.nonzero(np.triu(100 * shared >= percent * (n[:, None] + n - shared), 1))
+                root = smallest_connected(a, b, len(n))
+                moved = np.flatnonzero(root != np.arange(len(n)))
+                if len(moved):
+                    ids = table["doc_id"].slice(low, high - low).combine_chunks()
+                    yield pa.RecordBatch.from_pydict({"a": ids.take(pa.array(root[moved])), "b": ids.take(pa.array(moved))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    nodes = nodes.checkpoint()
+    together = nodes.join(full_sets(docs, nodes.select("doc_id"), size), "doc_id").select("node", "doc_id", "found")
+    return together.repartition("node").sortWithinPartitions("node").mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def branches(nodes: DataFrame, level: int, similarity: float) -> DataFrame:
     """One level down: each document follows its next minwise shingle, and at some nodes a second one."""
     step = F.pmod(F.xxhash64("tree", F.lit(level)), F.lit(FUNCTIONS)).cast("int")
@@ -245,15 +296,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         groups = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
         nodes = nodes.join(groups.where("low != high").select("node", "size"), "node").checkpoint()
         large = F.col("size") > (SMALL if level < DEPTH else 1 << 62)
-        found.append(alike(nodes.where(~large).join(sketches, "doc_id")))
+        found.append(promising(nodes.where(~large).join(sketches, "doc_id")))
         nodes = nodes.where(large).drop("size")
         if nodes.isEmpty():
             break
         nodes = branches(nodes.join(signatures, "doc_id"), level, percent / 100).drop("signature")
-    pairs = found[0]
+    small = found[0]
     for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    links = links.unionByName(confirmed(pairs, docs, shingle, percent))
+        small = small.unionByName(more)
+    links = links.unionByName(links_in_nodes(small, docs, shingle, percent))
 
     labels = connected_components(links)
     classes = classes.join(labels, classes["doc_id"] == labels["node"], "left")
