@@ -5,9 +5,9 @@ before it, by itself, and uniform.  How much each counts depends on how often
 the context was seen; the weights of each such bucket of contexts are learned
 by expectation-maximisation on training texts whose counts were held out.
 
-Contexts and their successors are told apart for the most frequent words, whose
-number is a parameter of the model; all others form one open class.  A word of
-that class has its own share of it, by its count over the whole training text.
+Every word is a context and a successor of its own.  Texts are handled in
+blocks.  A block asks for the counts of the words and pairs that it holds, and
+the questions are dealt out by hash, so no task needs the whole table.
 """
 
 from __future__ import annotations
@@ -15,57 +15,57 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybus.llm.words import Words, hashes, slices
+from tallybus.llm.words import Words, hashes, mix, slices
 from tallybus.session import new_run_dir
 
-#: Text per block; each block looks up its distinct words once.
+#: Text per block; each block asks for its distinct words and pairs once.
 BLOCK_BYTES = 12 << 20
 
+#: Tokens of the corpus for each part that the counts are dealt into.
+PART_TOKENS = 1_000_000
+
+#: Held-out pairs whose estimates differ by less than a step of 1 / STEPS of a doubling share a row of statistics.
+STEPS = 8
+
 
 def as_blocks(docs: DataFrame, training: Column) -> DataFrame:
     """Runs of texts, one row each, as numbers: their distinct words' hashes, and each text's words as positions there.
 
-    ``learn`` says what a text serves for: 0 nothing, 1 counts, 2 held-out counts for the weights.
+    ``learn`` says what a block serves for: 0 nothing, 1 counts, 2 held-out counts for the weights.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     held = F.pmod(F.xxhash64("doc_id", "text"), F.lit(10)) == 0
     learn = F.when(~F.coalesce(training, F.lit(False)), 0).when(held, 2).otherwise(1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=BLOCK_BYTES):
-            words = Words(batch.column("text"), lower=True)
-            learn = batch.column("learn").to_numpy()
-            times = np.bincount(words.codes[learn[words.rows()] > 0], minlength=len(words.vocabulary))
-            columns = {
-                "ids": batch.column("doc_id").to_pylist(),
-                "learn": learn,
-                "sizes": words.counts,
-                "words": hashes(words.vocabulary).view(np.int64),
-                "times": times,
-                "codes": words.codes,
-            }
-            yield pa.RecordBatch.from_pydict({name: pa.array([value], schema.field(name).type) for name, value in columns.items()}, schema)
+        for batch in batches:
+            use = batch.column("learn").to_numpy()
+            for learn in np.unique(use):
+                for texts in slices([batch.filter(pa.array(use == learn))], size=BLOCK_BYTES):
+                    words = Words(texts.column("text"), lower=True)
+                    columns = {
+                        "learn": int(learn),
+                        "ids": texts.column("doc_id").to_pylist(),
+                        "n_tokens": len(words.codes) + texts.num_rows,
+                        "sizes": words.counts.astype(np.int64).tobytes(),
+                        "words": hashes(words.vocabulary).tobytes(),
+                        "codes": words.codes.astype(np.int32).tobytes(),
+                    }
+                    yield pa.RecordBatch.from_pydict({name: pa.array([value], schema.field(name).type) for name, value in columns.items()}, schema)
 
-    number = pa.list_(pa.int64())
-    id_type = pa.list_(pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64())
-    schema = pa.schema([("ids", id_type), ("learn", pa.list_(pa.int32())), *((x, number) for x in ("sizes", "words", "times")), ("codes", pa.list_(pa.int32()))])
-    named = f"ids array<{kind}>, learn array<int>, sizes array<long>, words array<long>, times array<long>, codes array<int>"
+    id_type = pa.string() if kind == "string" else pa.int32() if kind == "int" else pa.int64()
+    numbers = [("sizes", pa.binary()), ("words", pa.binary()), ("codes", pa.binary())]
+    schema = pa.schema([("learn", pa.int32()), ("ids", pa.list_(id_type)), ("n_tokens", pa.int64()), *numbers])
+    named = f"learn int, ids array<{kind}>, n_tokens long, sizes binary, words binary, codes binary"
     rows = docs.select("doc_id", "text", learn.cast("int").alias("learn")).mapInArrow(cut, named)
     return rows.withColumn("block", F.monotonically_increasing_id())
 
 
-def classes(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The class of each word: its place among the sorted ``frequent`` ones, or the open class after them."""
-    place = np.searchsorted(frequent, words)
-    found = place < len(frequent)
-    found[found] = frequent[place[found]] == words[found]
-    return np.where(found, place, len(frequent))
-
-
 def sequence(codes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     """The texts' tokens in turn, each text followed by ``end``."""
     out = np.full(len(codes) + len(sizes), end, np.int64)
@@ -73,28 +73,141 @@ def sequence(codes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
     return out
 
 
-def learn_weights(fit: np.ndarray, held: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each context and, per bucket, the weights of its own, the overall and the uniform estimate.
+class Block:
+    """The tokens of a block, its distinct pairs of neighbours, and the part that counts each word and pair.
 
-    ``fit`` and ``held`` are counts by context (rows) and token (columns).
+    The last word stands for the end of a text, which also comes before the first token.
     """
-    seen = fit.sum(1)
-    bucket = np.where(seen > 0, 1 + np.log2(np.maximum(1, seen)).astype(int), 0)
-    own = fit / np.maximum(1, seen)[:, None]
-    overall = fit.sum(0) / max(1, fit.sum())
-    weights = np.full((bucket.max(initial=0) + 1, 3), 1 / 3)
-    for b in np.unique(bucket):
-        rows = bucket == b
-        at = np.nonzero(held[rows])
-        n = held[rows][at]
-        parts = np.column_stack([own[rows][at], overall[at[1]], np.full(len(n), 1 / fit.shape[1])])
+
+    def __init__(self, sizes: bytes, words: bytes, codes: bytes, parts: int):
+        self.sizes = np.frombuffer(sizes, np.int64)
+        known = np.r_[np.frombuffer(words, np.uint64), hashes(pa.array([""]))]
+        self.n_words, end = len(known), len(known) - 1
+        self.tokens = sequence(np.frombuffer(codes, np.int32), self.sizes, end)
+        self.pair, pairs = pd.factorize(np.r_[end, self.tokens[:-1]] * self.n_words + self.tokens)
+        self.before, self.after = np.divmod(pairs, self.n_words)
+        # Odd keys are words, even ones pairs.
+        one = np.uint64(1)
+        self.keys = np.r_[mix(known) | one, mix(mix(known[self.before]) + known[self.after]) & ~one]
+        part = (self.keys >> one) % np.uint64(parts)
+        self.order = np.argsort(part.astype(np.uint16 if parts < 1 << 16 else np.int64), kind="stable")
+        self.part = part[self.order].astype(np.int64)
+
+    def times(self) -> np.ndarray:
+        """How often each key stands in the block."""
+        return np.r_[np.bincount(self.tokens, minlength=self.n_words), np.bincount(self.pair, minlength=len(self.before))]
+
+    def answers(self, found: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of words and of pairs, from the rows that the parts returned."""
+        counts = np.empty(len(self.keys), np.int64)
+        counts[self.order] = np.frombuffer(b"".join(found.sort_by("part")[column].to_pylist()), np.int64)
+        return counts[: self.n_words], counts[self.n_words :]
+
+
+def count_keys(blocks: DataFrame, parts: int) -> DataFrame:
+    """For each block and part, the counts of the block's keys in all training texts.
+
+    ``total`` has them over all those texts, ``fit`` without the held-out ones
+    (for held-out blocks only).  The ``n_distinct`` of all rows add up to the
+    number of distinct tokens in training.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row["sizes"], row["words"], row["codes"], parts)
+                keys, times = block.keys[block.order], block.times()[block.order].astype(np.int32)
+                starts = np.flatnonzero(np.r_[True, block.part[1:] != block.part[:-1]])
+                runs = [slice(a, b) for a, b in zip(starts, np.r_[starts[1:], len(keys)])]
+                columns = {
+                    "block": [row["block"]] * len(runs),
+                    "learn": pa.array([row["learn"]] * len(runs), pa.int32()),
+                    "part": block.part[starts],
+                    "keys": [keys[r].tobytes() for r in runs],
+                    "times": [times[r].tobytes() for r in runs],
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x, np.uint64) for x in asked["keys"].to_pylist()]
+        sizes, learn = [len(x) for x in keys], asked["learn"].to_numpy()
+        place, distinct = pd.factorize(np.concatenate(keys))
+        times, use = np.concatenate([np.frombuffer(x, np.int32) for x in asked["times"].to_pylist()]), np.repeat(learn, sizes)
+        fit, held = (np.bincount(place[use == x], times[use == x], len(distinct)).astype(np.int64) for x in (1, 2))
+        total, ends = fit + held, np.cumsum(sizes)
+        places = [place[b - n : b] for b, n in zip(ends, sizes)]
+        new = int(np.sum((total > 0) & (distinct % np.uint64(2) == 1)))
+        return pa.table(
+            {
+                "block": asked["block"],
+                "learn": asked["learn"],
+                "part": asked["part"],
+                "total": pa.array([total[p].tobytes() for p in places], pa.binary()),
+                "fit": pa.array([fit[p].tobytes() if x == 2 else b"" for p, x in zip(places, learn)], pa.binary()),
+                "n_distinct": pa.array([new] + [0] * (len(places) - 1), pa.int64()),
+            }
+        )
+
+    asked = blocks.select("block", "learn", "sizes", "words", "codes").mapInArrow(ask, "block long, learn int, part long, keys binary, times binary")
+    return asked.groupBy("part").applyInArrow(add_up, "block long, learn int, part long, total binary, fit binary, n_distinct long")
+
+
+def bucket(seen: np.ndarray) -> np.ndarray:
+    """The bucket of contexts seen so often: 0 for none, then one for each doubling."""
+    return np.frexp(seen)[1]
+
+
+def held_out_statistics(blocks: DataFrame, counts: DataFrame, parts: int, fit_tokens: int) -> pd.DataFrame:
+    """Held-out pairs by ``bucket`` of their context and by their estimates ``own`` and ``overall``, with their number ``n``.
+
+    Pairs with almost equal estimates share a row, with the geometric means, so
+    the rows grow with the logarithm of the corpus only.
+    """
+
+    def collect(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.to_pylist()[0]
+        block = Block(row["sizes"], row["words"], row["codes"], parts)
+        words, pairs = block.answers(right, "fit")
+        seen = words[block.before]
+        with np.errstate(divide="ignore"):
+            own = np.where(pairs > 0, np.log2(pairs / np.maximum(1, seen)), 1)  # 1 stands for none
+            overall = np.where(words > 0, np.log2(words / max(1, fit_tokens)), 1)[block.after]
+        n = np.bincount(block.pair)
+        cells = pd.DataFrame({"bucket": bucket(seen), "a": np.rint(own * STEPS), "b": np.rint(overall * STEPS), "n": n, "own": own * n, "overall": overall * n})
+        return pa.Table.from_pandas(cells.groupby(["bucket", "a", "b"], as_index=False).sum().astype({"bucket": "int64", "n": "int64"}), preserve_index=False)
+
+    schema = "bucket long, a double, b double, n long, own double, overall double"
+    left, right = (x.where("learn = 2").groupBy("block") for x in (blocks.select("block", "learn", "sizes", "words", "codes"), counts))
+    sums = left.cogroup(right).applyInArrow(collect, schema).groupBy("bucket", "a", "b")
+    found = sums.agg(*(F.sum(c).alias(c) for c in ("n", "own", "overall"))).toPandas().sort_values(["bucket", "a", "b"])
+    for column, cell in (("own", "a"), ("overall", "b")):
+        found[column] = np.where(found[cell] > 0, 0.0, np.exp2(found[column] / found["n"]))
+    return found[["bucket", "own", "overall", "n"]]
+
+
+def learn_weights(held: pd.DataFrame, uniform: float, rounds: int = 100) -> np.ndarray:
+    """Per bucket of contexts, the weights of their own, the overall and the uniform estimate.
+
+    A bucket without held-out pairs has the weights of the one below.
+    """
+    weights = np.zeros((65, 3))
+    weights[0] = 0, 0.5, 0.5  # an unseen context has no estimate of its own
+    for b in range(65):
+        rows = held[held["bucket"] == b]
+        if b and not len(rows):
+            weights[b] = weights[b - 1]
+            continue
+        n = rows["n"].to_numpy()
+        parts = np.column_stack([rows["own"], rows["overall"], np.full(len(rows), uniform)])
+        if b:
+            weights[b] = 1 / 3
         for _ in range(rounds if len(n) else 0):
             shares = parts * weights[b]
             weights[b] = (n[:, None] * shares / shares.sum(1, keepdims=True)).sum(0) / n.sum()
-    return bucket, weights
+    return weights
 
 
-def score_texts(docs: DataFrame, training: Column, frequent_words: int = 1000) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score the ``text`` of every row, with a model learned from the rows for which ``training`` is true.
 
     Tokens are words with ASCII letters in lower case, and one end per text; a
@@ -106,70 +219,40 @@ def score_texts(docs: DataFrame, training: Column, frequent_words: int = 1000) -
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
     folder = new_run_dir(spark, "scoring")
-    as_blocks(docs, training).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
-
-    each = blocks.select(F.explode(F.arrays_zip("words", "times")).alias("x")).select("x.words", "x.times").where("times > 0")
-    counts = each.groupBy("words").agg(F.sum("times").alias("n")).checkpoint()
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = blocks.select(F.sum(F.size(F.filter("learn", lambda x: x > 0)))).first()[0] or 0
-    top = counts.orderBy(F.desc("n"), "words").limit(frequent_words).toPandas().sort_values("words")
-    frequent = top["words"].to_numpy(np.int64)
-    width = len(frequent) + 2  # the open class and the end of a text
-    all_tokens, all_distinct = total + texts, distinct + (texts > 0)
-    open_tokens, open_distinct = total - int(top["n"].sum()), distinct - len(top)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                learn, sizes, words, codes = (batch.column(c)[k].values.to_numpy() for c in ("learn", "sizes", "words", "codes"))
-                tokens = sequence(classes(words, frequent)[codes], sizes, width - 1)
-                use = np.repeat(learn, sizes + 1)
-                key = (np.r_[width - 1, tokens[:-1]] * width + tokens) * 2 + (use == 2)
-                found, n = np.unique(key[use > 0], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"pair": pa.array(found), "n": pa.array(n)})
-
-    found = blocks.select("learn", "sizes", "words", "codes").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    table = found.toPandas()
-    both = np.bincount(table["pair"], table["n"], minlength=2 * width * width).reshape(width, width, 2)
-    bucket, weights = learn_weights(both[..., 0], both[..., 1])
-    pair_counts = both.sum(2)
-    own = pair_counts / np.maximum(1, pair_counts.sum(1))[:, None]
-    overall = pair_counts.sum(0) / max(1, pair_counts.sum())
-    mixed = weights[bucket]
-    logs = np.log10(mixed[:, :1] * own + mixed[:, 1:2] * overall + mixed[:, 2:] / width).astype(np.float32)
-    shared = spark.sparkContext.broadcast(logs)
-
-    wanted = blocks.select("block", F.posexplode("words").alias("place", "words"))
-    known = wanted.join(counts, "words").groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("n").alias("counts"))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("sizes", "words", "codes")
-        for batch in batches:
-            for k in range(batch.num_rows):
-                sizes, words, codes = (batch.column(c)[k].values.to_numpy() for c in names)
-                count = np.zeros(len(words) + 1)
-                if batch.column("places")[k].is_valid:
-                    count[batch.column("places")[k].values.to_numpy()] = batch.column("counts")[k].values.to_numpy()
-                count[-1] = texts
-                tokens = sequence(codes, sizes, len(words))
-                kinds = np.r_[classes(words, frequent), width - 1]
-                base = np.log10((count + 0.5) / (all_tokens + 0.5 * (all_distinct + 1)))
-                share = np.where(kinds == width - 2, np.log10((count + 0.5) / (open_tokens + 0.5 * (open_distinct + 1))), 0)
-                kind_of = kinds[tokens]
-                model = shared.value[np.r_[width - 1, kind_of[:-1]], kind_of] + share[tokens]
-                firsts = np.cumsum(sizes + 1) - sizes - 1
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch.column("ids")[k].values,
-                        "n_tokens": pa.array(sizes + 1),
-                        "n_known": pa.array(np.add.reduceat((count > 0)[tokens].astype(np.int64), firsts)),
-                        "train_tokens": pa.array(np.full(len(sizes), all_tokens, np.int64)),
-                        "base_score": pa.array(np.add.reduceat(base[tokens], firsts)),
-                        "score": pa.array(np.add.reduceat(model.astype(np.float64), firsts)),
-                    }
-                )
+    as_blocks(docs, training).write.option("compression", "zstd").parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    tokens = {r["learn"]: r["n"] for r in blocks.groupBy("learn").agg(F.sum("n_tokens").alias("n")).collect()}
+    parts = 1 + sum(tokens.values()) // PART_TOKENS
+    count_keys(blocks, parts).write.option("compression", "zstd").parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+
+    all_tokens = tokens.get(1, 0) + tokens.get(2, 0)
+    kinds = 1 + (counts.agg(F.sum("n_distinct")).first()[0] or 0)  # one for all unknown words
+    weights = learn_weights(held_out_statistics(blocks, counts, parts, tokens.get(1, 0)), 1 / kinds)
+    if not all_tokens:
+        weights[:] = 0, 0, 1
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.select(["sizes", "words", "codes"]).to_pylist()[0]
+        block = Block(row["sizes"], row["words"], row["codes"], parts)
+        words, pairs = block.answers(right, "total")
+        seen = words[block.before]
+        mixed = weights[bucket(seen)]
+        overall = words[block.after] / max(1, all_tokens)
+        model = np.log10(mixed[:, 0] * pairs / np.maximum(1, seen) + mixed[:, 1] * overall + mixed[:, 2] / kinds)
+        base = np.log10((words + 0.5) / (all_tokens + 0.5 * kinds))
+        firsts = np.cumsum(block.sizes + 1) - block.sizes - 1
+        return pa.table(
+            {
+                "doc_id": left["ids"].combine_chunks().flatten(),
+                "n_tokens": block.sizes + 1,
+                "n_known": np.add.reduceat((words > 0)[block.tokens].astype(np.int64), firsts),
+                "train_tokens": np.full(len(firsts), all_tokens, np.int64),
+                "base_score": np.add.reduceat(base[block.tokens], firsts),
+                "score": np.add.reduceat(model[block.pair], firsts),
+            }
+        )
 
-    joined = blocks.select("block", "ids", "sizes", "words", "codes").join(known, "block", "left")
     schema = f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return joined.mapInArrow(score, schema)
+    asked = blocks.select("block", "ids", "sizes", "words", "codes").groupBy("block")
+    return asked.cogroup(counts.select("block", "part", "total").groupBy("block")).applyInArrow(score, schema)
