@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybus.llm.sampling import sample_by_language
 from tallybus.llm.words import Remembered, Words, once_per_worker, slices
 
 LONGEST = 5
@@ -43,15 +44,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows of ``docs`` (``text``, ``lang``) in which neither is null.
 
-    This is a fit on a bounded sample: about ``max_documents`` rows, chosen by
-    a hash of their text.  The ``max_items`` most frequent words and as many
-    letter groups are kept, which bounds what is sent to every task.
-    Languages with fewer than ``min_documents`` rows are left out where others
-    have more.  Without usable rows the model knows no language.
+    This is a fit on a bounded sample: about ``max_documents`` rows of each
+    language, or all it has.  ``max_items`` words and as many letter groups are
+    kept, which bounds what is sent to every task: those with the greatest
+    share of any language's text.  Languages with fewer than ``min_documents``
+    rows in the whole table are left out where others have more.  Without
+    usable rows the model knows no language.
     """
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    part = min(1.0, max_documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(part * 1_000_000)))
+    sample, languages = sample_by_language(docs, max_documents, min_documents, or_all=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -59,11 +59,10 @@ def fit_language_model(
             vocabulary = words.vocabulary.to_pylist()
             lettered = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)
             languages = batch.column("lang").dictionary_encode()
-            of_row = languages.indices.to_numpy()
-            of_word = of_row[words.rows()]
+            of_word = languages.indices.to_numpy()[words.rows()]
             for code, language in enumerate(languages.dictionary.to_pylist()):
                 times = np.bincount(words.codes[of_word == code], minlength=len(vocabulary)) * lettered
-                found: dict[str, int] = {"n": int(np.sum(of_row == code))}
+                found: dict[str, int] = {}
                 for k in np.flatnonzero(times):
                     word, n = vocabulary[k], int(times[k])
                     found["0" + word] = n
@@ -77,13 +76,12 @@ def fit_language_model(
     counts = sample.mapInArrow(count, "lang string, item string, n long").groupBy("lang", "item").agg(F.sum("n").alias("n"))
     counts = counts.withColumn("size", F.substring("item", 1, 1)).persist()
     try:
-        documents = {r["lang"]: r["n"] for r in counts.where("item = 'n'").collect()}
-        enough = [x for x, n in documents.items() if n >= min_documents] or list(documents)
-        languages = sorted(enough)
         totals = {(r["lang"], r["size"]): r["t"] for r in counts.groupBy("lang", "size").agg(F.sum("n").alias("t")).collect()}
         per = [F.coalesce(F.sum(F.when(F.col("lang") == x, F.col("n"))), F.lit(0)).alias(f"n{k}") for k, x in enumerate(languages)]
-        items = counts.where("item != 'n'").groupBy("item", "size").agg(F.sum("n").alias("all"), *per).where("all > 1")
-        order = Window.partitionBy(F.col("size") == "0").orderBy(F.desc("all"), "item")
+        text = [max(1, totals.get((x, "0"), 0)) for x in languages]
+        share = F.array_max(F.array(F.lit(0.0), *(F.col(f"n{k}") / n for k, n in enumerate(text))))
+        items = counts.groupBy("item", "size").agg(F.sum("n").alias("all"), *per).where("all > 1")
+        order = Window.partitionBy(F.col("size") == "0").orderBy(share.desc(), "item")
         kept = items.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max_items).toPandas()
     finally:
         counts.unpersist()
