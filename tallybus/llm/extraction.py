@@ -91,7 +91,6 @@ def main_text(html: str, frame: set[str]) -> str:
     inside: list[str] = []
     outside: list[str] = []
     aside = article = at = 0
-    articles = any(tag.split(" ", 1)[0] in ARTICLE for tag in frame)
     for m in TAG.finditer(html):
         if not aside and m.start() > at:
             (inside if article else outside).append(unescape(html[at : m.start()]))
@@ -118,7 +117,7 @@ def main_text(html: str, frame: set[str]) -> str:
     if not aside and at < len(html):
         (inside if article else outside).append(unescape(html[at:]))
     text = " ".join("".join(inside).split())
-    return text if text or articles else " ".join("".join(outside).split())
+    return text or " ".join("".join(outside).split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
