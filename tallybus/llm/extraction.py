@@ -4,9 +4,10 @@ Tags that occur equally often on each of a host's pages form an equivalence
 class: they have the same occurrence vector.  Vectors are compared by a sum of
 page hashes times occurrences, which Spark aggregates without ever bringing a
 host's pages together.  Classes of tags that stand once on every page are the
-template's frame, and their elements nest: what lies between their tags are
-the slots.  The main text is what the slots of the article hold; a page whose
-template marks none has it in all slots that aren't menus, adverts and the like.
+template's frame, and their elements nest: the chain of frame elements around a
+text is its slot.  What a slot holds on most pages belongs to the template, and
+what varies is the page's own.  Of the varying slots, names of tags and classes
+tell the main ones from menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybus.llm.words import slices
+from tallybus.llm.words import hashes, slices
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -45,6 +48,8 @@ ASIDE_WORDS = {
     "sidebar", "social", "sponsored", "subscribe",
 }
 ARTICLE = {"article", "main"}
+#: A class that begins so speaks of what stands in or beside the element, not of the element.
+ABOUT_OTHERS = {"has", "no", "with", "without"}
 
 
 def named(attributes: str) -> list[str]:
@@ -52,6 +57,13 @@ def named(attributes: str) -> list[str]:
     return [w for value in NAMED.findall(attributes) for w in re.split(r"[^a-z0-9]+", value.lower()) if w] if attributes else []
 
 
+def named_aside(attributes: str) -> bool:
+    """Whether a class, id or role calls an element a menu, an advert or the like."""
+    values = (x.lower() for value in NAMED.findall(attributes) for x in value.strip("\"'").split()) if attributes else ()
+    words = ([w for w in re.split(r"[^a-z0-9]+", value) if w] for value in values)
+    return any(not ASIDE_WORDS.isdisjoint(x) for x in words if x and x[0] not in ABOUT_OTHERS)
+
+
 def tag_counts(html: str) -> Counter:
     """How often each start tag, told apart by class, id and role, stands in a page."""
     tags = ((m[3].lower(), m[4]) for m in TAG.finditer(html) if m[3] and not m[2])
@@ -85,39 +97,105 @@ def deduce_templates(pages: DataFrame, share: float = 0.9) -> DataFrame:
     return frame.groupBy("host").agg(F.collect_set("tag").alias("frame"))
 
 
-def main_text(html: str, frame: set[str]) -> str:
-    """The text of a page's main slots, blocks joined by one space."""
-    open_tags: list[tuple[str, bool, bool]] = []  # name, whether it holds no main text, whether it is the article
-    inside: list[str] = []
-    outside: list[str] = []
-    aside = article = at = 0
-    for m in TAG.finditer(html):
-        if not aside and m.start() > at:
-            (inside if article else outside).append(unescape(html[at : m.start()]))
+class Piece(NamedTuple):
+    """The text of a block, or of a part with a class of its own: its slot, and the kinds of elements around it."""
+
+    slot: str
+    text: str
+    article: bool
+    aside: bool
+    named_aside: bool
+
+
+def cut_page(html: str, frame: set[str]) -> list[Piece]:
+    """The texts of a page in order, each with its slot in the template."""
+    open_tags: list[tuple[str, str, bool, int]] = []  # name, slot inside, whether it holds no main text, number if only its class says so
+    found: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []
+    text: list[str] = []
+    wrappers: set[int] = set()
+    at = 0
+
+    def close() -> None:
+        if joined := "".join(text):
+            slot = open_tags[-1][1] if open_tags else ""
+            marks = tuple(x[3] for x in open_tags if x[3])
+            found.append((slot, joined, any(x[0] in ARTICLE for x in open_tags), any(x[2] for x in open_tags), marks))
+        text.clear()
+
+    for number, m in enumerate(TAG.finditer(html), 1):
+        if m.start() > at:
+            text.append(unescape(html[at : m.start()]))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
-        if name not in INLINE and not aside:
-            (inside if article else outside).append(" ")
+        if name not in INLINE:
+            text.append(" ")
+            close()
         if m[2]:
             place = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
             # An end tag closes what is open inside its element.
             if place is not None:
-                for _, skipped, main in open_tags[place:]:
-                    aside -= skipped
-                    article -= main
+                if any(x[3] for x in open_tags[place:]):
+                    close()
                 del open_tags[place:]
         elif name not in VOID and not m[4].endswith("/"):
-            skipped = name in ASIDE or (name not in ARTICLE and name != "body" and not ASIDE_WORDS.isdisjoint(named(m[4])))
-            main = name in ARTICLE
-            open_tags.append((name, skipped, main))
-            aside += skipped
-            article += main
-    if not aside and at < len(html):
-        (inside if article else outside).append(unescape(html[at:]))
-    text = " ".join("".join(inside).split())
-    return text or " ".join("".join(outside).split())
+            tag = " ".join([name, *named(m[4])])
+            slot = open_tags[-1][1] if open_tags else ""
+            if name in ARTICLE:
+                wrappers.update(x[3] for x in open_tags)  # what holds the article is not beside it
+            marked = name not in ARTICLE and name not in ASIDE and name != "body" and named_aside(m[4])
+            if marked:
+                close()
+            open_tags.append((name, f"{slot}>{tag}" if tag in frame and name not in INLINE else slot, name in ASIDE, number if marked else 0))
+    if at < len(html):
+        text.append(unescape(html[at:]))
+    close()
+    return [Piece(slot, text, article, aside, not wrappers.issuperset(marks)) for slot, text, article, aside, marks in found]
+
+
+def piece_keys(pieces: list[Piece]) -> np.ndarray:
+    """A hash of each text in its slot."""
+    return hashes(pa.array([f"{x.slot}\n{' '.join(x.text.split())}" for x in pieces], pa.string())).view(np.int64)
+
+
+def template_texts(pages: DataFrame, share: float = 0.5, min_pages: int = 4) -> DataFrame:
+    """Per ``host``, its ``fixed`` texts: hashes of those that fill the same slot on at least ``share`` of the pages.
+
+    Copies of a page count once.  Hosts with fewer than ``min_pages`` different pages have none.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            host, page = batch.column("host"), batch.column("page")
+            cuts = [cut_page(html or "", set(frame or ())) for html, frame in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
+            cuts = [[x for x in pieces if not x.aside and x.text.strip()] for pieces in cuts]
+            of = pa.array(np.repeat(np.arange(len(cuts)), [len(x) for x in cuts]))
+            keys = pa.array(piece_keys([x for pieces in cuts for x in pieces]))
+            yield pa.RecordBatch.from_pydict({"host": host, "page": page, "key": pa.nulls(len(cuts), pa.int64())})
+            yield pa.RecordBatch.from_pydict({"host": host.take(of), "page": page.take(of), "key": keys})
+
+    found = pages.select("host", F.xxhash64("html").alias("page"), "html", "frame").mapInArrow(cut, "host string, page long, key long")
+    times = found.distinct().groupBy("host", "key").agg(F.count("*").alias("pages"))
+    # The null key stands once for every page.
+    every = times.where("key IS NULL").select("host", F.col("pages").alias("of")).where(F.col("of") >= min_pages)
+    fixed = times.where("key IS NOT NULL").join(every, "host").where(F.col("pages") >= share * F.col("of"))
+    return fixed.groupBy("host").agg(F.collect_set("key").alias("fixed"))
+
+
+def main_text(pieces: list[Piece], own: list[bool]) -> str:
+    """The text of a page's main slots, blocks joined by one space; ``own`` tells its texts from the template's.
+
+    That is the page's own text inside its article, or without one, in all
+    slots that aren't menus, adverts and the like.  Where nothing is left, the
+    class names and then the template's texts don't count.
+    """
+    for by_class, by_template in ((True, True), (False, True), (True, False), (False, False)):
+        kept = [x for x, new in zip(pieces, own) if (new or not by_template or not x.text.strip()) and not (by_class and x.named_aside)]
+        for some in ([x for x in kept if x.article], kept):
+            if text := " ".join("".join(x.text for x in some).split()):
+                return text
+    return ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -129,12 +207,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
-    joined = pages.join(deduce_templates(pages), "host", "left").select("page_id", "url", "html", "frame")
+    framed = pages.join(deduce_templates(pages), "host", "left")
+    joined = framed.join(template_texts(framed), "host", "left").select("page_id", "url", "html", "frame", "fixed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            frames = batch.column("frame").to_pylist()
-            texts = [main_text(html or "", set(frame or ())) for html, frame in zip(batch.column("html").to_pylist(), frames)]
+            cuts = [cut_page(html or "", set(frame or ())) for html, frame in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
+            cuts = [[x for x in pieces if not x.aside] for pieces in cuts]
+            keys = iter(piece_keys([x for pieces in cuts for x in pieces]).tolist())
+            fixed = [set(x or ()) for x in batch.column("fixed").to_pylist()]
+            texts = [main_text(pieces, [next(keys) not in known for _ in pieces]) for pieces, known in zip(cuts, fixed)]
             text = pa.array(texts, pa.string())
             columns = {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": text}
             yield pa.RecordBatch.from_pydict(columns | {"n_chars": pc.utf8_length(text).cast(pa.int64())})

@@ -12,3 +12,14 @@ def texts(spark, pages):
 def test_a_page_without_the_hosts_article_element_keeps_its_text(spark):
     pages = [f"<nav>Home</nav><article><p>Story {k}</p></article>" for k in range(19)]
     assert texts(spark, [*pages, "<nav>Home</nav><div><p>Story 19</p></div>"]) == [f"Story {k}" for k in range(20)]
+
+
+def test_what_repeats_in_plain_elements_is_the_template(spark):
+    pages = [f"<div>Home News Contact</div><div><p>Story <b>{k}</b></p></div><div>All rights reserved</div>" for k in range(12)]
+    assert texts(spark, [*pages, pages[0]]) == [*(f"Story {k}" for k in range(12)), "Story 0"]
+
+
+def test_a_wrapper_named_after_its_sidebar_is_kept(spark):
+    page = '<div class="{}"><div class="sidebar">Other {}</div><{}>Story {}</{}></div>'
+    pages = [page.format(wrap, k, tag, k, tag) for k, (wrap, tag) in enumerate([("has-sidebar", "article"), ("has-sidebar", "div"), ("sidebar-layout", "main")] * 2)]
+    assert texts(spark, pages) == [f"Story {k}" for k in range(6)]
