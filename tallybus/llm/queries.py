@@ -76,7 +76,8 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", (_fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def sampled_turn_segmentations(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
-    """Three sampled segmentations of every conversation turn, for training on varied subwords."""
+def sampled_segmentations(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Three sampled segmentations of every whole document, for training on varied subwords, and the texts they decode to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentation.sample_segmentations(read_table(spark, tables, "conversations"), ["conv_id", "turn"], model)
+    drawn = segmentation.sample_segmentations(read_table(spark, tables, "documents"), ["doc_id"], model)
+    return segmentation.decode_segmentations(drawn, model)

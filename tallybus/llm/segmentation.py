@@ -6,6 +6,10 @@ draws ``k`` distinct segmentations.  The noise is drawn from the top down: the
 best of all paths first, then, for each next piece, the best of the paths
 through it, given the best overall.  That value is an exact bound, so an A-star
 search over partial paths finds the winners in order without listing the rest.
+
+In longer texts two independent draws are hardly ever the same.  There, paths
+are drawn one by one and repeated ones dropped, which gives the same
+distribution in time and memory that grow with the text only.
 """
 
 from __future__ import annotations
@@ -14,13 +18,15 @@ import heapq
 import math
 import random
 import re
+from bisect import bisect
 from collections.abc import Iterator
-from itertools import count
+from itertools import accumulate, count
 
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallybus.llm.tokens import Encoder, share_file
 from tallybus.llm.words import once_per_worker, slices
@@ -28,6 +34,9 @@ from tallybus.llm.words import once_per_worker, slices
 #: Word lattices a worker keeps.
 KEPT = 20_000
 
+#: Paths are drawn one by one where two draws agree with less than this log probability.
+RARELY_EQUAL = math.log(1e-3)
+
 #: The vocabulary's sign for a space.
 SPACE = "▁"
 
@@ -51,6 +60,7 @@ class Pieces:
         self.rare = math.log(0.5 / total)
         self.longest = max(map(len, self.scores))
         self.lattices: dict[str, Lattice] = {}
+        self.choices: dict[str, tuple[list[tuple[list[float], list[tuple[int, tuple[int, ...], float]]]], float]] = {}
 
     def lattice(self, word: str) -> Lattice:
         """The lattice of a word; pieces never reach across words."""
@@ -71,6 +81,43 @@ class Pieces:
         return self.lattices[word]
 
 
+    def chances(self, word: str) -> tuple[list[tuple[list[float], list[tuple[int, tuple[int, ...], float]]]], float]:
+        """From each position, the ways on with their cumulated chances; and the log probability that two draws agree."""
+        if word not in self.choices:
+            if len(self.choices) >= KEPT:
+                self.choices.clear()
+            ways, onward = self.lattice(word)
+            choices, equal = [], [1.0] * (len(word) + 1)
+            for start in range(len(word) - 1, -1, -1):
+                each = [math.exp(score + onward[end] - onward[start]) for end, _, score in ways[start]]
+                equal[start] = sum(p * p * equal[end] for p, (end, _, _) in zip(each, ways[start]))
+                choices.append(([*accumulate(each)], ways[start]))
+            self.choices[word] = choices[::-1], math.log(max(equal[0], 1e-300))
+        return self.choices[word]
+
+
+def draw_one_by_one(chances: list, total: float, k: int, draw: random.Random) -> list[tuple[list[int], float, float]]:
+    """``k`` distinct paths in the order drawn, as ``sample`` returns them; ``total`` is the log sum over all paths."""
+    found: dict[tuple[int, ...], float] = {}
+    # Paths arrive at random times, each at the rate of its probability; the samples are those before the next arrival.
+    time, left = draw.expovariate(1.0), 1.0
+    while len(found) < k:
+        ids: list[int] = []
+        score = -total
+        for choices, _ in chances:
+            at = 0
+            while at < len(choices):
+                sums, ways = choices[at]
+                at, part, s = ways[min(bisect(sums, draw.random() * sums[-1]), len(ways) - 1)] if len(ways) > 1 else ways[0]
+                ids += part
+                score += s
+        if (path := tuple(ids)) not in found:
+            found[path] = score
+            left -= math.exp(score)
+            time += draw.expovariate(left)
+    return [([*ids], p, -math.expm1(-math.exp(p) * time)) for ids, p in found.items()]
+
+
 def gumbels_below(top: float, means: list[float], draw: random.Random) -> list[float]:
     """Gumbel variables with the given locations, on condition that the greatest equals ``top``."""
     free = [mean - math.log(-math.log(draw.random() or 1e-300)) for mean in means]
@@ -93,6 +140,9 @@ def sample(text: str, pieces: Pieces, k: int, draw: random.Random) -> list[tuple
     for _, onward in reversed(lattices):
         after.append(after[-1] + onward[0])
     after.reverse()
+    chances = [pieces.chances(w) for w in words]
+    if sum(equal for _, equal in chances) < RARELY_EQUAL:
+        return draw_one_by_one(chances, after[0], k, draw)
     order = count()
     # Partial paths by their noisy bound: word and position reached, log probability so far, and the pieces, last first.
     waiting = [(math.log(-math.log(draw.random() or 1e-300)) - after[0], next(order), 0, 0, 0.0, None)]
@@ -157,3 +207,18 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model: str, k: int =
     named = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keys)
     schema = f"{named}, samples array<struct<ids: array<int>, log_prob: double, inclusion: double>>"
     return texts.select(*keys, "text", key.alias("_key")).mapInArrow(draw, schema)
+
+
+def decode_segmentations(drawn: DataFrame, model: str) -> DataFrame:
+    """Add ``decoded``, the text that the ids of each of the ``samples`` stand for, to the other columns."""
+    name = share_file(drawn, model)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = once_per_worker(f"encoder {name}", lambda: Encoder(SparkFiles.get(name))).library
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                texts = [[library.decode(x["ids"]) for x in samples or ()] for samples in part.column("samples").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.list_(pa.string()))], [*part.schema.names, "decoded"])
+
+    return drawn.mapInArrow(decode, StructType([*drawn.schema.fields, StructField("decoded", ArrayType(StringType()))]))
