@@ -48,9 +48,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048."""
+    """Pack the tokens of all documents, with their ids, into sequences of 2048."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.cut_documents(docs, tokenizer))
+    return packing.pack(packing.cut_documents(docs, tokenizer, with_ids=True))
 
 
 STAGES = [
