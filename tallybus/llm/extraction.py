@@ -103,33 +103,32 @@ class Piece(NamedTuple):
     slot: str
     text: str
     article: bool
-    aside: bool
     named_aside: bool
 
 
 def cut_page(html: str, frame: set[str]) -> list[Piece]:
-    """The texts of a page in order, each with its slot in the template."""
+    """The texts of a page in order, each with its slot in the template; elements that never hold main text are left out."""
     open_tags: list[tuple[str, str, bool, int]] = []  # name, slot inside, whether it holds no main text, number if only its class says so
-    found: list[tuple[str, str, bool, bool, tuple[int, ...]]] = []
+    found: list[tuple[str, str, bool, tuple[int, ...]]] = []
     text: list[str] = []
     wrappers: set[int] = set()
-    at = 0
+    aside = at = 0
 
     def close() -> None:
         if joined := "".join(text):
             slot = open_tags[-1][1] if open_tags else ""
             marks = tuple(x[3] for x in open_tags if x[3])
-            found.append((slot, joined, any(x[0] in ARTICLE for x in open_tags), any(x[2] for x in open_tags), marks))
+            found.append((slot, joined, any(x[0] in ARTICLE for x in open_tags), marks))
         text.clear()
 
     for number, m in enumerate(TAG.finditer(html), 1):
-        if m.start() > at:
+        if not aside and m.start() > at:
             text.append(unescape(html[at : m.start()]))
         at = m.end()
         name = (m[3] or "").lower()
         if not name:
             continue
-        if name not in INLINE:
+        if name not in INLINE and not aside:
             text.append(" ")
             close()
         if m[2]:
@@ -138,6 +137,7 @@ def cut_page(html: str, frame: set[str]) -> list[Piece]:
             if place is not None:
                 if any(x[3] for x in open_tags[place:]):
                     close()
+                aside -= sum(x[2] for x in open_tags[place:])
                 del open_tags[place:]
         elif name not in VOID and not m[4].endswith("/"):
             tag = " ".join([name, *named(m[4])])
@@ -148,10 +148,11 @@ def cut_page(html: str, frame: set[str]) -> list[Piece]:
             if marked:
                 close()
             open_tags.append((name, f"{slot}>{tag}" if tag in frame and name not in INLINE else slot, name in ASIDE, number if marked else 0))
-    if at < len(html):
+            aside += name in ASIDE
+    if not aside and at < len(html):
         text.append(unescape(html[at:]))
     close()
-    return [Piece(slot, text, article, aside, not wrappers.issuperset(marks)) for slot, text, article, aside, marks in found]
+    return [Piece(slot, text, article, not wrappers.issuperset(marks)) for slot, text, article, marks in found]
 
 
 def piece_keys(pieces: list[Piece]) -> np.ndarray:
@@ -169,7 +170,7 @@ def template_texts(pages: DataFrame, share: float = 0.5, min_pages: int = 4) ->
         for batch in slices(batches, "html"):
             host, page = batch.column("host"), batch.column("page")
             cuts = [cut_page(html or "", set(frame or ())) for html, frame in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
-            cuts = [[x for x in pieces if not x.aside and x.text.strip()] for pieces in cuts]
+            cuts = [[x for x in pieces if x.text.strip()] for pieces in cuts]
             of = pa.array(np.repeat(np.arange(len(cuts)), [len(x) for x in cuts]))
             keys = pa.array(piece_keys([x for pieces in cuts for x in pieces]))
             yield pa.RecordBatch.from_pydict({"host": host, "page": page, "key": pa.nulls(len(cuts), pa.int64())})
@@ -213,7 +214,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             cuts = [cut_page(html or "", set(frame or ())) for html, frame in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
-            cuts = [[x for x in pieces if not x.aside] for pieces in cuts]
             keys = iter(piece_keys([x for pieces in cuts for x in pieces]).tolist())
             fixed = [set(x or ()) for x in batch.column("fixed").to_pylist()]
             texts = [main_text(pieces, [next(keys) not in known for _ in pieces]) for pieces, known in zip(cuts, fixed)]
