@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybus.llm import extraction, language, neardup, packing, passages, quality, scoring, segmentation, tokens, vectors
+from tallybus.llm import extraction, language, neardup, packing, passages, quality, scoring, segmentation, sharding, tokens, vectors
 from tallybus.sources.tables import read_table
 
 
@@ -81,3 +81,13 @@ def sampled_segmentations(spark: SparkSession, tables: str, model: str | None =
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     drawn = segmentation.sample_segmentations(read_table(spark, tables, "documents"), ["doc_id"], model)
     return segmentation.decode_segmentations(drawn, model)
+
+
+def sharded_documents(spark: SparkSession, tables: str, shards: int = 16) -> DataFrame:
+    """The shard of every document and its place there, and the shard it would have if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("long")
+    docs = read_table(spark, tables, "documents").select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shard_rows(docs, "doc_id", dict.fromkeys(range(shards), 1))
+    grown = sharding.shard_of(F.col("doc_id"), dict.fromkeys(range(shards + 1), 1))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
