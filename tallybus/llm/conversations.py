@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -154,6 +154,11 @@ def arrow_schema(df: DataFrame, fields: str) -> pa.Schema:
     return df.sparkSession.createDataFrame([], fields).toArrow().schema
 
 
+def in_batches(rows: Iterator[dict], schema: pa.Schema, size: int = 1000) -> Iterator[pa.RecordBatch]:
+    while some := [*islice(rows, size)]:
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def repair_blocks(blocks: DataFrame) -> DataFrame:
     """One row per conversation: what is wrong with it, and the best way through its blocks."""
 
@@ -191,8 +196,7 @@ def repair_blocks(blocks: DataFrame) -> DataFrame:
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for _, blocks_of_one in groupby(rows, key=lambda row: row["conv_id"]):
-            yield pa.RecordBatch.from_pylist([report(blocks_of_one)], schema)
+        return in_batches((report(blocks_of_one) for _, blocks_of_one in groupby(rows, key=lambda row: row["conv_id"])), schema)
 
     fields = f"conv_id {blocks.schema['conv_id'].dataType.simpleString()}, {REPORT}"
     schema = arrow_schema(blocks, fields)
@@ -219,7 +223,7 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     work_dir(turns.sparkSession)  # makes sure a checkpoint folder is set
     blocks = as_blocks(with_faults(turns)).checkpoint()
-    reports = repair_blocks(blocks)
+    reports = repair_blocks(blocks).checkpoint()
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,13 +255,15 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     row by row and without holding it.
     """
 
+    def one(conv_id, lines: Iterator[tuple]) -> dict:
+        sha = hashlib.sha256()
+        for number, (_, _, line) in enumerate(lines):
+            sha.update(b"\n" * (number > 0) + line.encode())
+        return {"conv_id": conv_id, "sha256": sha.hexdigest()}
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for conv_id, lines in groupby(rows, key=lambda row: row[0]):
-            sha = hashlib.sha256()
-            for number, (_, _, line) in enumerate(lines):
-                sha.update(b"\n" * (number > 0) + line.encode())
-            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, "sha256": sha.hexdigest()}], schema)
+        return in_batches((one(conv_id, lines) for conv_id, lines in groupby(rows, key=lambda row: row[0])), schema)
 
     fields = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, sha256 string"
     schema = arrow_schema(turns, fields)
