@@ -13,7 +13,7 @@ or a hot key is pre-aggregated inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybus.functions.text import has_empty_word, with_tokens
@@ -103,43 +103,38 @@ def lookup_counts(probes: DataFrame, counts: DataFrame, word_col: str = "word")
     return joined.withColumn("count", F.coalesce(F.col("__c"), F.lit(0)).cast("bigint")).drop("__w", "__c")
 
 
-def running_counts(records: DataFrame, seq_bucket_width: int = 1 << 16) -> DataFrame:
-    """Every token occurrence with its word's running count in (seq, pos) order.
+def count_ranges(occurrences: DataFrame, width: int = 1 << 16) -> DataFrame:
+    """How often each word occurs in each range of ``width`` record numbers: ``word``, ``range``, ``count``."""
+    return occurrences.select("word", _range(width).alias("range")).groupBy("word", "range").agg(F.count(F.lit(1)).alias("count"))
 
-    A frequent word has as many occurrences as the corpus has sentences, so a
-    single window over the word would put them all in one task.  Instead the
-    log is cut into seq ranges of ``seq_bucket_width``:
 
-    1. count each word per range (a partial-aggregated group-by);
-    2. turn those per-range counts into an offset with a window over the
-       word's ranges (one row per range, not per occurrence);
-    3. number the occurrences inside each (word, range) and add the offset.
+def _range(width: int) -> Column:
+    # Exact floor division in long arithmetic; coalesce makes the key non-null,
+    # so no null filter is inferred on one branch of a join only and both
+    # branches can share the exchange that removes copies.
+    return F.coalesce(F.expr(f"(seq - pmod(seq, {int(width)})) div {int(width)}"), F.lit(0).cast("bigint"))
+
 
-    Steps 2 and 3 join and window on the same (word, range) key, so the token
-    rows are shuffled once.  A (word, range) group never exceeds the tokens of
-    ``seq_bucket_width`` records.
+def number_occurrences(occurrences: DataFrame, ranges: DataFrame, width: int = 1 << 16) -> DataFrame:
+    """Every occurrence with its word's running count in (seq, pos) order.
+
+    A frequent word has as many occurrences as the log has sentences, so one
+    window over the word would put them all in one task.  Instead, ``ranges``
+    (from ``count_ranges``) tells how often the word occurs in each range of
+    record numbers, a window over those few rows gives the count before each
+    range, and occurrences are numbered inside their range only.
     """
-    # Exact floor division in long arithmetic; coalesce makes the key non-null,
-    # so no null filter is inferred on one branch only and both branches share
-    # the deduplicating exchange.
-    width = int(seq_bucket_width)
-    bucket = F.coalesce(F.expr(f"(seq - pmod(seq, {width})) div {width}"), F.lit(0).cast("bigint"))
-    occ = split_words(records, keep=("seq",)).withColumn("__b", bucket)
-    per_range = occ.groupBy("word", "__b").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = per_range.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__n").over(
-                Window.partitionBy("word").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("word", "__b", "__off")
-    numbered = occ.join(offsets, ["word", "__b"]).withColumn(
-        "count",
-        F.row_number().over(Window.partitionBy("word", "__b").orderBy("seq", "pos")) + F.col("__off"),
-    )
-    return numbered.select("word", "seq", "pos", F.col("count").cast("bigint").alias("count"))
+    earlier = Window.partitionBy("word").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select("word", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("word", "range").orderBy("seq", "pos"))
+    numbered = occurrences.select("word", "seq", "pos", _range(width).alias("range")).join(offsets, ["word", "range"])
+    return numbered.select("word", "seq", "pos", (inside + F.col("before")).cast("bigint").alias("count"))
+
+
+def running_counts(records: DataFrame, width: int = 1 << 16) -> DataFrame:
+    """Every token occurrence with its word's running count in (seq, pos) order."""
+    occurrences = split_words(records, keep=("seq",))
+    return number_occurrences(occurrences, count_ranges(occurrences, width), width)
 
 
 def first_seen(records: DataFrame) -> DataFrame:

@@ -17,13 +17,15 @@ from pyspark.sql import types as T
 from tallybus.operators import chat as CH
 from tallybus.operators import envelopes as E
 from tallybus.operators import requests as Q
-from tallybus.operators.words import lookup_counts, split_words, top_words
+from tallybus.operators.words import count_ranges, lookup_counts, number_occurrences, split_words, top_words
+from tallybus.plans.common import write_table
 from tallybus.session import new_run_dir
 from tallybus.sources.tables import read_table
 from tallybus.streaming import counts as C
 from tallybus.streaming import subscribers as S
 from tallybus.streaming.compaction import latest_per_key_updates, merge_latest, snapshot
-from tallybus.streaming.core import batch_writer, read_batches, run_until_caught_up, table_stream
+from tallybus.streaming.core import batch_writer, read_batches, run_until_caught_up, state_table, table_stream
+from tallybus.streaming.live import LiveWordCounts, read_word_log, start_word_log
 
 #: consumer_groups is a small fixed table; it is read to the driver only up to this size.
 MAX_GROUPS = 10_000
@@ -124,18 +126,34 @@ def stream_windowed_word_counts(spark: SparkSession, base_dir: str, run_folder:
     return state.select(F.col("window.start").alias("window_start"), "word", "count")
 
 
-def stream_running_word_counts(
-    spark: SparkSession, base_dir: str, run_folder: str | None = None, max_files_per_trigger: int = 8
-) -> DataFrame:
-    """A count update for every word occurrence, totals carried in state.
+def stream_running_word_counts(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Every word occurrence with its word's running count, whatever order the records arrive in.
 
-    A word's occurrences within one micro-batch are numbered by one task, so
-    each trigger reads at most ``max_files_per_trigger`` new files.
+    One stream appends the words of new records to a log, and a second one
+    counts them per word and range of record numbers in checkpointed state.  A
+    record that arrives after higher numbers so raises the counts of all later
+    occurrences, and no task ever holds all occurrences of a word.
     """
     root = _root(spark, run_folder, "running-word-counts")
-    topic = _topic(spark, base_dir, "value", max_files_per_trigger=max_files_per_trigger)
-    _file_sink(C.running_count_updates(topic), root, "running_word_counts")
-    return spark.read.schema(C.RUNNING_SCHEMA).parquet(f"{root}/sink")
+    run_until_caught_up(start_word_log(_topic(spark, base_dir, "value", "appended_at"), root))
+    query = (
+        count_ranges(read_word_log(spark, root, stream=True))
+        .writeStream.format("noop")
+        .outputMode("update")
+        .option("checkpointLocation", f"{root}/ranges-checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    return number_occurrences(read_word_log(spark, root), state_table(spark, f"{root}/ranges-checkpoint", ["word", "range"]))
+
+
+def live_count_lookups(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Answer each lookup with the word's count as it stood when asked, while the counts stay up."""
+    with LiveWordCounts(spark, _root(spark, run_folder, "live-counts")).start(_topic(spark, base_dir, "value", "appended_at")) as live:
+        live.catch_up()
+        probes = read_table(spark, base_dir, "count_probes").select("probe_id", "word", "asked_at")
+        return write_table(live.as_of(probes).select("probe_id", "word", "count"), "live-lookups")
 
 
 def stream_lookup_probes(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:

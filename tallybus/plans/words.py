@@ -165,6 +165,12 @@ counts AS (SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(t) AS word
 SELECT p.probe_id, p.word, coalesce(c.count, 0)::BIGINT AS count
 FROM count_probes p LEFT JOIN counts c ON p.word = c.word"""
 
+LIVE_COUNT_LOOKUPS_SQL = "WITH" + _TOKENS_CTE.format(cols="value, appended_at") + """
+SELECT p.probe_id, p.word, count(t.word)::BIGINT AS count
+FROM count_probes p
+LEFT JOIN (SELECT unnest(t) AS word, appended_at FROM tok) t ON t.word = p.word AND t.appended_at <= p.asked_at
+GROUP BY p.probe_id, p.word"""
+
 WORD_COUNTS_BY_KEY_SQL = "WITH" + _TOKENS_CTE.format(cols="key, value") + """
 SELECT key, word, count(*)::BIGINT AS count FROM (SELECT key, unnest(t) AS word FROM tok) GROUP BY key, word"""
 

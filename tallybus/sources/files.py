@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder``, with those above it, unless it exists."""
+    path, fs = hadoop_fs(spark, folder)
+    fs.mkdirs(path)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders of ``folder`` (empty when it does not exist)."""
     path, fs = hadoop_fs(spark, folder)
