@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybus.operators import records as R
+from tallybus.operators.positions import consumer_lag
 from tallybus.plans.common import topic_records, write_table
 from tallybus.session import new_run_dir
 from tallybus.sources.tables import read_table
@@ -71,6 +72,17 @@ def compaction_savings(spark: SparkSession, base_dir: str) -> DataFrame:
 TOPIC_TABLES = {"messages": "topic_messages", "envelopes": "envelope_frames"}
 
 
+def consumer_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every subscriber group lies behind the end of its topic, per partition."""
+    topics = {"messages": "topic_messages", "envelopes": "envelope_frames"}
+    records = [
+        distinct_records(read_table(spark, base_dir, table), "partition", "offset", "appended_at").withColumn("topic", F.lit(topic))
+        for topic, table in topics.items()
+    ]
+    groups, commits = read_table(spark, base_dir, "consumer_groups"), read_table(spark, base_dir, "offset_commits")
+    return consumer_lag(records[0].unionByName(records[1]), groups, commits)
+
+
 def subscriber_backlog(spark: SparkSession, base_dir: str, topic: str = "messages") -> DataFrame:
     """Per subscriber group of ``topic`` and topic partition: records owed on subscribing."""
     if topic not in TOPIC_TABLES:
@@ -146,3 +158,25 @@ SELECT partition, sum(n)::BIGINT AS records, coalesce(sum(n) FILTER (WHERE key I
        count(key)::BIGINT AS keys, count(*) FILTER (WHERE key IS NOT NULL AND NOT last_tombstone)::BIGINT AS live_keys,
        (sum(n) - count(*) FILTER (WHERE key IS NOT NULL AND NOT last_tombstone))::BIGINT AS removable
 FROM pk GROUP BY partition"""
+
+CONSUMER_LAG_REPORT_SQL = """
+WITH rec AS (
+  SELECT DISTINCT 'messages' AS topic, seq, partition, "offset", appended_at FROM topic_messages
+  UNION ALL SELECT DISTINCT 'envelopes', seq, partition, "offset", appended_at FROM envelope_frames),
+pos AS (SELECT group_name, partition, arg_max(delivered_offset, commit_id) AS delivered FROM offset_commits GROUP BY ALL),
+each AS (
+  SELECT g.group_name, r.partition, p.delivered, r."offset", r.appended_at,
+         CASE WHEN p.delivered IS NOT NULL THEN r."offset" > p.delivered
+              WHEN g.start = 'latest' THEN r.appended_at > g.joined_at
+              ELSE TRUE END AS owed
+  FROM rec r JOIN consumer_groups g ON g.topic = r.topic
+  LEFT JOIN pos p ON p.group_name = g.group_name AND p.partition = r.partition),
+lag AS (
+  SELECT group_name, partition, any_value(delivered) AS delivered_offset, max("offset") AS end_offset,
+         count(*) FILTER (WHERE owed) AS lag_records,
+         max({'o': "offset", 'at': epoch_us(appended_at)}) AS last,
+         max({'o': "offset", 'at': epoch_us(appended_at)}) FILTER (WHERE NOT owed) AS reached
+  FROM each GROUP BY group_name, partition)
+SELECT group_name, partition, delivered_offset, end_offset, lag_records,
+       floor((last.at - reached.at) / 1000)::BIGINT AS lag_ms
+FROM lag"""

@@ -307,6 +307,17 @@ def subscribe_latest(spark: SparkSession, base_dir: str, run_folder: str | None
     return result
 
 
+def take_over_subscribers(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Go on serving the message topic's groups, each right after the position it last committed."""
+    root = _root(spark, run_folder, "taken-over")
+    owed = S.since_last_commit(read_table(spark, base_dir, "offset_commits"))
+    groups = _groups(spark, base_dir, "messages")
+    result, errors = S.serve_groups(spark, lambda: table_stream(spark, base_dir, "topic_messages"), groups, root, owed)
+    if errors:
+        raise RuntimeError(f"groups failed: {errors}")
+    return result
+
+
 def stream_consume_envelopes(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
     """Decode envelopes appended after each late-joining envelope group joined.
 
@@ -425,3 +436,13 @@ WITH rec AS (SELECT DISTINCT seq, key, value, appended_at FROM topic_messages)
 SELECT g.group_name AS subscriber, r.seq, r.key, r.value
 FROM consumer_groups g JOIN rec r ON r.appended_at > g.joined_at
 WHERE g.topic = 'messages' AND g.start = 'latest'"""
+
+TAKE_OVER_SUBSCRIBERS_SQL = """
+WITH rec AS (SELECT DISTINCT seq, partition, "offset", key, value, appended_at FROM topic_messages),
+pos AS (SELECT group_name, partition, arg_max(delivered_offset, commit_id) AS delivered FROM offset_commits GROUP BY ALL)
+SELECT g.group_name AS subscriber, r.seq, r.key, r.value
+FROM rec r JOIN consumer_groups g ON g.topic = 'messages'
+LEFT JOIN pos p ON p.group_name = g.group_name AND p.partition = r.partition
+WHERE CASE WHEN p.delivered IS NOT NULL THEN r."offset" > p.delivered
+           WHEN g.start = 'latest' THEN r.appended_at > g.joined_at
+           ELSE TRUE END"""

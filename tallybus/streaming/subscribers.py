@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallybus.operators.positions import is_owed, last_positions
 from tallybus.sources.files import exists
 from tallybus.streaming.core import batch_writer, read_batches, run_until_caught_up
 
@@ -36,21 +37,40 @@ def saved_start(spark: SparkSession, group_folder: str, joined_at: dt.datetime)
     return spark.read.parquet(marker).collect()[0]["start"]
 
 
-def start_delivery(
-    records: DataFrame,
-    group: str,
-    group_folder: str,
-    start: dt.datetime | None = None,
-    id_col: str = "seq",
-):
-    """Start one group's delivery stream over what is available; returns the query.
+def since_joining(records: DataFrame, group_folder: str, group: tuple[str, str, dt.datetime]) -> DataFrame:
+    """All records for a group that starts at ``earliest``; for ``latest``, those appended after it joined."""
+    _, start, joined_at = group
+    return records if start != "latest" else records.where(F.col("appended_at") > F.lit(saved_start(records.sparkSession, group_folder, joined_at)))
 
-    ``records`` is the topic stream.  With ``start``, only records appended
-    strictly after it are delivered.  Copies of a record are delivered once.
+
+def since_last_commit(commits: DataFrame):
+    """Records after a group's last committed positions, for groups that another system has served so far.
+
+    The positions are saved when a group is first taken over and then reused,
+    so later commits, or their loss, don't move it: from there on, its own
+    checkpoint knows how far it has read.
+    """
+
+    def owed(records: DataFrame, group_folder: str, group: tuple[str, str, dt.datetime]) -> DataFrame:
+        name, start, joined_at = group
+        spark, saved = records.sparkSession, f"{group_folder}/positions"
+        if not exists(spark, f"{saved}/_SUCCESS"):
+            positions = last_positions(commits.where(F.col("group_name") == name))
+            positions.select("partition", "delivered_offset").coalesce(1).write.mode("append").parquet(saved)
+        positions = spark.read.parquet(saved)  # a row for each partition of the topic at most
+        joined = records.join(positions, "partition", "left")
+        return joined.where(is_owed(F.col("delivered_offset"), F.lit(start), F.lit(joined_at)))
+
+    return owed
+
+
+def start_delivery(records: DataFrame, group: str, group_folder: str, id_col: str = "seq"):
+    """Start delivering a stream of records to one group; returns the query.
+
+    Records come filtered: copies share their position and append time, so
+    older ones stay out of the state that recognises copies.
     """
-    # Copies share their append time, so filtering first keeps older records out of the state.
-    rows = records if start is None else records.where(F.col("appended_at") > F.lit(start))
-    out = rows.dropDuplicates([id_col]).select(F.lit(group).alias("subscriber"), id_col, "key", "value")
+    out = records.dropDuplicates([id_col]).select(F.lit(group).alias("subscriber"), id_col, "key", "value")
     return (
         out.writeStream.queryName(f"deliver-{group}")
         .option("checkpointLocation", f"{group_folder}/checkpoint")
@@ -65,22 +85,22 @@ def delivered(spark: SparkSession, group_folder: str) -> DataFrame:
 
 
 def serve_groups(
-    spark: SparkSession, topic_stream, groups: list[tuple[str, str, dt.datetime]], root: str
+    spark: SparkSession, topic_stream, groups: list[tuple[str, str, dt.datetime]], root: str, owed=since_joining
 ) -> tuple[DataFrame, dict[str, str]]:
     """Serve each (name, start, joined_at) group with its own concurrent stream.
 
-    ``topic_stream()`` builds a fresh stream of the topic per group.  All
+    ``topic_stream()`` builds a fresh stream of the topic per group, and
+    ``owed`` selects what the group is to receive of it.  All
     groups' queries are started before any is awaited, so they run side by
     side; a group that fails is recorded in the returned errors while the
     others carry on.  Returns what the served groups received and the errors.
     """
     errors: dict[str, str] = {}
     running = []
-    for name, start, joined_at in groups:
-        folder = f"{root}/{name}"
+    for group in groups:
+        name, folder = group[0], f"{root}/{group[0]}"
         try:
-            begin = saved_start(spark, folder, joined_at) if start == "latest" else None
-            running.append((name, folder, start_delivery(topic_stream(), name, folder, begin)))
+            running.append((name, folder, start_delivery(owed(topic_stream(), folder, group), name, folder)))
         except Exception as exc:  # one group's failure must not stop the others
             errors[name] = str(exc)
     served = []
