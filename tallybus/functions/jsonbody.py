@@ -1,7 +1,7 @@
 """Strict parsing of publish-request bodies into a message's key and value.
 
-A body is accepted when, ignoring surrounding white space, it is exactly one
-JSON object.  ``key`` and ``value`` come from the fields of those names:
+A body is accepted when it is exactly one JSON object; around it, only JSON's own
+white space may stand (space, tab, line feed and carriage return).  ``key`` and ``value`` come from the fields of those names:
 absent or null gives null, a string gives its unescaped text, a number or a
 boolean gives its JSON text as written, an object or array rejects the body.
 A field given twice keeps its last value.
@@ -64,7 +64,7 @@ def parse_body(body: str | None) -> tuple[str, str | None, str | None]:
     if body is None:
         return NOT_JSON, None, None
     try:
-        obj = json.loads(body.strip(), parse_int=_Written, parse_float=_Written, parse_constant=_no_constants)
+        obj = json.loads(body, parse_int=_Written, parse_float=_Written, parse_constant=_no_constants)
     except (ValueError, RecursionError):
         return NOT_JSON, None, None
     if not isinstance(obj, dict):

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybus.functions.avro import envelope_frame
 from tallybus.functions.jsonbody import OK, parse_bodies_udf
 
 PLAIN_ENDPOINT = "/publish"
@@ -45,6 +46,24 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def routed_requests(classified: DataFrame, schema_id: int = 1) -> DataFrame:
+    """Where each request to a publish endpoint goes, with the message or envelope to append there.
+
+    ``destination`` is ``messages``, ``envelopes`` or ``rejects``; the latter
+    have no key and value, but a ``reason`` and the ``body`` as sent.  ``frame``
+    holds the encoded envelope, with the arrival time and a random id that
+    differs on every evaluation: write the rows once and read them from there.
+    """
+    accepted, enveloped = F.col("reason").isNull(), F.col("endpoint") == ENVELOPE_ENDPOINT
+    destination = F.when(~accepted, "rejects").when(enveloped, "envelopes").otherwise("messages")
+    known = classified.where(F.col("endpoint").isin(PLAIN_ENDPOINT, ENVELOPE_ENDPOINT)).withColumn("destination", destination)
+    frame = envelope_frame(F.expr("uuid()"), F.col("value"), F.unix_millis("received_at"), schema_id)
+    fields = [F.when(accepted, F.col(c)).alias(c) for c in ("key", "value")]
+    framed = F.when(F.col("destination") == "envelopes", frame).alias("frame")
+    rejected = F.when(~accepted, F.col("body")).alias("body")
+    return known.select("request_id", "received_at", "endpoint", "destination", *fields, framed, "reason", rejected)
+
+
 def accepted_messages(classified: DataFrame, endpoint: str = PLAIN_ENDPOINT) -> DataFrame:
     """Accepted requests of ``endpoint`` as messages."""
     return classified.where(F.col("reason").isNull() & (F.col("endpoint") == endpoint)).select(

@@ -411,6 +411,37 @@ def stream_ingest_requests(spark: SparkSession, base_dir: str, run_folder: str |
     return read_batches(spark, f"{root}/topic", spark.createDataFrame([], schema).schema)
 
 
+def stream_publish_endpoints(spark: SparkSession, base_dir: str, run_folder: str | None = None, schema_id: int = 1) -> DataFrame:
+    """Serve both publish endpoints: messages and envelopes go to their topics, all other requests to the quarantine.
+
+    Each micro-batch is first written as routed, which settles the random ids
+    of its envelopes.  The two topics and the quarantine are filled from that
+    copy, so a batch that is repeated after a stop gives each of them the same.
+    """
+    root = _root(spark, run_folder, "publish-endpoints")
+    E.check_envelope_schema(read_table(spark, base_dir, "schema_versions"), schema_id)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(f"{root}/routed")(Q.routed_requests(Q.classify_requests(batch), schema_id), batch_id)
+        routed = batch.sparkSession.read.parquet(f"{root}/routed/batch_id={batch_id}")
+        to = lambda destination, *cols: routed.where(F.col("destination") == destination).select("request_id", *cols)
+        batch_writer(f"{root}/messages")(to("messages", "received_at", "key", "value"), batch_id)
+        batch_writer(f"{root}/envelopes")(to("envelopes", "received_at", "key", "frame"), batch_id)
+        batch_writer(f"{root}/quarantine")(to("rejects", "endpoint", "reason", "body"), batch_id)
+
+    query = (
+        table_stream(spark, base_dir, "publish_requests")
+        .writeStream.queryName("publish_endpoints")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .foreachBatch(route)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    schema = "request_id bigint, destination string, key string, value string, frame binary"
+    return read_batches(spark, f"{root}/routed", spark.createDataFrame([], schema).schema)
+
+
 # Reference SQL (DuckDB dialect) stating the same results; the tests compare.
 
 MESSAGE_LOG_STREAM_SQL = """

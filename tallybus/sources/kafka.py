@@ -23,6 +23,18 @@ def from_payload(raw: Column) -> Column:
     return F.make_valid_utf8(raw.cast("string"))
 
 
+def from_broker(records: DataFrame) -> DataFrame:
+    """Records as Spark's Kafka source gives them, as ``partition, offset, key, value, appended_at`` rows."""
+    text = [from_payload(F.col(c)).alias(c) for c in ("key", "value")]
+    return records.select("partition", "offset", *text, F.col("timestamp").alias("appended_at"))
+
+
+def to_broker(messages: DataFrame) -> DataFrame:
+    """Message rows in the form that ``from_broker`` reads: bytes, and the append time as ``timestamp``."""
+    raw = [to_payload(F.col(c)).alias(c) for c in ("key", "value")]
+    return messages.select(*raw, "partition", "offset", F.col("appended_at").alias("timestamp"))
+
+
 def read_topic(
     spark: SparkSession, servers: str, topic: str, starting: str = "earliest", streaming: bool = True
 ) -> DataFrame:
@@ -35,13 +47,7 @@ def read_topic(
         .option("startingOffsets", starting)
         .load()
     )
-    return raw.select(
-        "partition",
-        "offset",
-        from_payload(F.col("key")).alias("key"),
-        from_payload(F.col("value")).alias("value"),
-        F.col("timestamp").alias("appended_at"),
-    )
+    return from_broker(raw)
 
 
 def kafka_rows(messages: DataFrame) -> DataFrame:
