@@ -1,9 +1,11 @@
 """Publish-request validation on hand-written bodies and on the landed table."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybus.functions.jsonbody import parse_body
 from tallybus.operators import requests as Q
+from tallybus.operators.envelopes import classify_frames
 
 # Bodies below are made up for the test.
 BODIES = [
@@ -75,11 +77,9 @@ def test_every_request_is_accepted_or_quarantined(spark, request, data):
     assert ids.distinct().count() == total
     rows = envs.collect()
     assert len({r["uuid"] for r in rows}) == len(rows)
-    from tallybus.functions.avro import decode_record
-
-    schema = P.read_table(spark, base, "schema_versions").where("schema_id = 1").collect()[0]["schema_json"]
-    for r in rows:
-        assert decode_record(bytes(r["frame"][5:]), schema) == {"uuid": r["uuid"], "content": r["content"], "timestamp": r["timestamp"]}
+    frames = envs.select("request_id", "frame", *[F.col(c).alias(f"sent_{c}") for c in ("uuid", "content", "timestamp")])
+    decoded = classify_frames(frames, P.read_table(spark, base, "schema_versions"))
+    assert decoded.where("uuid = sent_uuid AND content = sent_content AND timestamp = sent_timestamp").count() == len(rows)
 
 
 def test_ingest_rerun_appends_nothing(spark, sf001, scratch):
