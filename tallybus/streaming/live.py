@@ -4,7 +4,8 @@ One stream appends the words of every new message to a word log.  A second one
 reads that log and keeps each word's count in checkpointed state.  Questions
 about now are answered from the state, and questions about an earlier time from
 the log.  Both streams resume from their checkpoints when started again on the
-same folder.
+same folder.  Counts that another stream has kept so far can be taken over,
+for instance to spread them over more partitions than it was started with.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybus.operators.lookups import counts_as_of
 from tallybus.operators.words import split_words, top_words
 from tallybus.sources.files import exists, make_folder
-from tallybus.streaming.core import state_table
+from tallybus.streaming.core import run_until_caught_up, state_table
 
 WORD_LOG = "seq bigint, pos bigint, appended_at timestamp, word string"
 
@@ -57,17 +58,59 @@ class LiveWordCounts:
         self.queries: list[StreamingQuery] = []
         self._top: dict[str, int] = {}
 
+    def take_over(self, checkpoint: str, partitions: int) -> None:
+        """Start from the counts of a stopped ``word_count_stream``, with state in another number of ``partitions``.
+
+        Afterwards, ``start`` with what that stream has not read yet; records
+        that it has counted are recognised when they arrive again.  Repeating
+        this after a stop changes nothing.  ``as_of`` knows only words that
+        arrived since.
+        """
+        if self._has_counts():
+            return
+        if not exists(self.spark, f"{self.folder}/moved/_SUCCESS"):
+            state_table(self.spark, checkpoint, ["word"]).write.mode("append").parquet(f"{self.folder}/moved")
+        if not exists(self.spark, f"{self.folder}/seen/_SUCCESS"):
+            seen = state_table(self.spark, checkpoint, ["seq"])
+            bits = F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits")
+            seen.groupBy(F.bitmap_bucket_number("seq").alias("bucket")).agg(bits).write.mode("append").parquet(f"{self.folder}/seen")
+        before = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", partitions)  # fixed for good by a stream's first start
+        try:
+            run_until_caught_up(self._start_counts(availableNow=True))
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", before)
+
     def start(self, messages: DataFrame, every: str = "1 second") -> LiveWordCounts:
         """Start or resume counting; ``messages`` has ``seq``, ``value`` and ``appended_at``, each record once."""
-        checkpoint = f"{self.folder}/counts-checkpoint"
-        if exists(self.spark, f"{checkpoint}/commits/0"):
+        if self._has_counts():
             self._top = {r["word"]: r["count"] for r in top_words(self.counts(), self.k).collect()}
-        self.queries = [start_word_log(messages, self.folder, every)]
-        counts = read_word_log(self.spark, self.folder, stream=True).groupBy("word").agg(F.count("*").alias("count"))
-        writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(self._raise)
-        self.queries.append(writer.trigger(processingTime=every).start())
+        self.queries = [start_word_log(self._unseen(messages), self.folder, every), self._start_counts(processingTime=every)]
         return self
 
+    def _has_counts(self) -> bool:
+        return exists(self.spark, f"{self.folder}/counts-checkpoint/commits/0")
+
+    def _start_counts(self, **trigger) -> StreamingQuery:
+        for name in ("moved", "words"):
+            make_folder(self.spark, f"{self.folder}/{name}")  # either may stay empty
+        moved = self.spark.readStream.schema("word string, count bigint").parquet(f"{self.folder}/moved")
+        words = read_word_log(self.spark, self.folder, stream=True).select("word", F.lit(1).cast("bigint").alias("count"))
+        counts = moved.unionByName(words).groupBy("word").agg(F.sum("count").alias("count"))
+        writer = counts.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/counts-checkpoint")
+        return writer.foreachBatch(self._raise).trigger(**trigger).start()
+
+    def _unseen(self, messages: DataFrame) -> DataFrame:
+        """Messages that the stream taken over has not counted; it left one bit for each number."""
+        if not exists(self.spark, f"{self.folder}/seen/_SUCCESS"):
+            return messages
+        seen = self.spark.read.parquet(f"{self.folder}/seen")
+        joined = messages.withColumn("bucket", F.bitmap_bucket_number("seq")).join(seen, "bucket", "left")
+        place = F.bitmap_bit_position("seq")
+        byte = F.conv(F.hex(F.substring("bits", (place / 8 + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        counted = F.getbit(byte, (place % 8).cast("int")) == 1
+        return joined.where(~F.coalesce(counted, F.lit(False))).drop("bucket", "bits")
+
     def _raise(self, changed: DataFrame, batch_id: int) -> None:
         """Renew the top words; counts never fall, so none comes from outside the old top and the changed words."""
         risen = {r["word"]: r["count"] for r in top_words(changed, self.k).collect()}
@@ -81,7 +124,7 @@ class LiveWordCounts:
 
     def counts(self) -> DataFrame:
         """The current counts: ``word``, ``count``."""
-        return state_table(self.spark, f"{self.folder}/counts-checkpoint", ["word"])
+        return state_table(self.spark, f"{self.folder}/counts-checkpoint", ["word"]).toDF("word", "count")
 
     def count_of(self, word: str) -> int:
         """The current count of one word, compared as given; 0 if it never occurred."""

@@ -77,3 +77,22 @@ def test_late_records_raise_the_counts_of_later_occurrences(spark, scratch):
     assert sorted(tuple(r) for r in found.collect()) == [
         ("a", 5, 0, 1), ("a", 5, 1, 2), ("a", 70_000, 0, 3), ("a", 70_000, 2, 4), ("a", 200_000, 1, 5), ("b", 200_000, 0, 1), ("c", 70_000, 1, 1)
     ]
+
+
+def test_counts_move_to_another_number_of_partitions(spark, scratch):
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    append(spark, old, *[(k, 0, f"word{k % 7} all") for k in range(1, 40)], (70_000, 0, "far all"))
+    before = {tuple(r) for r in S.word_count_stream(spark, old, f"{scratch}/first").collect()}
+    live = LiveWordCounts(spark, f"{scratch}/second", k=1)
+    for _ in range(2):
+        live.take_over(f"{scratch}/first/checkpoint", partitions=3)
+        assert {tuple(r) for r in live.counts().collect()} == before
+    state = spark.read.format("state-metadata").load(f"{scratch}/second/counts-checkpoint")
+    assert {r["numPartitions"] for r in state.collect()} == {3}
+    append(spark, new, (39, 0, "word4 all"), (70_000, 0, "far all"), (40, 1, "all new"), (0, 1, "all"), (32_768, 1, "all"), (32_769, 1, "all"))
+    for extra in ([], [(41, 2, "all"), (1, 0, "word1 all"), (40, 1, "all new")]):
+        if extra:
+            append(spark, new, *extra)
+        with live.start(topic(spark, new), every="0 seconds"):
+            live.catch_up()
+            assert live.top() == [("all", 44 + bool(extra))] and live.count_of("word4") == 6 and live.count_of("new") == 1
