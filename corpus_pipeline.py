@@ -20,25 +20,19 @@ from tallybus.session import new_run_dir
 from tallybus.sources.tables import read_table
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return keep(docs, quality.quality_rules(docs, quality.fit_references(docs)).where("kept"))
+    return quality.keep_good(docs, quality.fit_references(docs))
 
 
 def language_identification(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a recognisable language: no letter, or no language likelier than all others together."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
-    return keep(docs, found.where("lang_pred != 'und' AND score > 0.5"))
+    return language.keep_recognised(docs, language.fit_language_model(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return keep(docs, neardup.near_duplicates(docs).where("kept"))
+    return docs.join(neardup.near_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ words add up, and the language with the greatest sum wins.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,13 +124,38 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts when the model knows no language.  Ties go to the first language in
     alphabetical order.
     """
-    spread, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+    predict = predictor(docs, model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = spread.value
-        known_words = once_per_worker(f"languages {key}", lambda: Remembered(lambda words: [word_scores(model, words)]))
-        for batch in slices(batches):
-            words = Words(pc.utf8_lower(batch.column("text")))
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, names, scores in predict(batches):
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": scores})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double")
+
+
+def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have a language with a score above ``least``."""
+    predict, text = predictor(docs, model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, names, scores in predict(batches, text):
+            yield batch.filter(pa.array((names != "und") & (scores > least)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def predictor(docs: DataFrame, model: LanguageModel) -> Callable:
+    """A function for tasks over ``docs``: runs of rows, each with the languages and scores of its texts."""
+    # Plain values, as a class could be unpickled only where this package is installed.
+    spread = docs.sparkSession.sparkContext.broadcast((model.languages, model.rows, model.scores))
+    key = f"languages {uuid.uuid4().hex}"
+
+    def predict(batches: Iterator[pa.RecordBatch], text: int | str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        model = LanguageModel(*spread.value)
+        known_words = once_per_worker(key, lambda: Remembered(lambda words: [word_scores(model, words)]))
+        for batch in slices(batches, text):
+            words = Words(pc.utf8_lower(batch.column(text)))
             lettered = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)
             each = np.zeros((len(words.vocabulary), max(1, len(model.languages))))
             if model.languages:
@@ -140,13 +165,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             share = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
             known = (words.sums(lettered[words.codes].astype(np.int64)) > 0) & bool(model.languages)
             names = np.array([*model.languages, "und"], object)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "lang_pred": pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
-                    "score": pa.array(np.where(known, share, 0.0)),
-                }
-            )
+            yield batch, names[np.where(known, best, len(names) - 1)], np.where(known, share, 0.0)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    return predict

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybus.llm.tokens import share_file, vocabulary_encoder
+from tallybus.llm.tokens import folded, share_file, vocabulary_encoder
 from tallybus.llm.words import Words, slices
 from tallybus.session import work_dir
 
@@ -124,7 +124,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_vocabulary = vocabulary_encoder(name)
         for batch in slices(batches, size=10 << 20):
-            words = Words(batch.column("text"), lower=True)
+            words = Words(folded(batch.column("text")))
             sizes, packed = encode_vocabulary(words.vocabulary)
             flat = np.frombuffer(packed, "<u4")
             size = sizes[words.codes]
@@ -167,7 +167,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     work_dir(spark)  # makes sure a checkpoint folder is set
     pieces = pieces.checkpoint()
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    plan = spark.sparkContext.broadcast(plan_sequences(counts, capacity))
+    # Plain arrays, as a class could be unpickled only where this package is installed.
+    plan = spark.sparkContext.broadcast(tuple(vars(plan_sequences(counts, capacity)).values()))
 
     # Number the pieces of each length in shares, so that a frequent length is not one task's work.
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -180,7 +181,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        sequence, offset = plan.value.place(length.to_numpy(), rank.to_numpy())
+        sequence, offset = Plan(*plan.value).place(length.to_numpy(), rank.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     placed = numbered.join(firsts, ["length", "_share"]).withColumn("_place", place("length", F.col("_rank") + F.col("_first")))

@@ -115,9 +115,10 @@ class VocabularyEncoder:
     encoded apart, so that a word is encoded once wherever it stands.
     """
 
-    ENDING = r"(\p{L})[!-&(-=?@\[-`{-~]+$"  # without the apostrophe of contractions and the end of special tokens
+    ENDING = r"([^\PLİ])[!-&(-=?@\[-`{-~]+$"  # without the apostrophe of contractions and the end of special tokens; İ becomes i and a dot that joins what follows
 
     def __init__(self, encoder: Encoder):
+        self.encoder = encoder
         self.known = Remembered(lambda words: self.encode(encoder, words))
 
     @staticmethod
@@ -148,6 +149,12 @@ def vocabulary_encoder(name: str) -> VocabularyEncoder:
     return once_per_worker(f"vocabulary {name}", lambda: VocabularyEncoder(Encoder(SparkFiles.get(name))))
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """Texts with A-Z in lower case, so that words are encoded once; those that may hold special tokens stay as they are."""
+    texts = pc.fill_null(texts, "")
+    return pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+
+
 def share_file(docs: DataFrame, path: str) -> str:
     """Send a tokenizer file to every executor; its name there."""
     docs.sparkSession.sparkContext.addFile(path)
@@ -167,14 +174,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, words_apart
     name = share_file(docs, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_worker(f"encoder {name}", lambda: Encoder(SparkFiles.get(name)))
         encode_vocabulary = vocabulary_encoder(name) if words_apart else None
+        encoder = encode_vocabulary.encoder if words_apart else once_per_worker(f"encoder {name}", lambda: Encoder(SparkFiles.get(name)))
         for batch in slices(batches):
             texts = pc.fill_null(batch.column("text"), "")
             huge = pc.greater(pc.utf8_length(texts), CHUNK)
             rest = pc.if_else(huge, "", texts)
             if encode_vocabulary:
-                words = Words(rest, lower=True)
+                words = Words(folded(rest))
                 n = words.sums(encode_vocabulary(words.vocabulary)[0][words.codes])
             else:
                 n = np.fromiter(map(len, encoder.ids(rest.to_pylist())), np.int64, len(rest))

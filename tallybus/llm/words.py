@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 #: Text handled at a time; working arrays take about ten times as much.
 SLICE_BYTES = 4 << 20
@@ -24,8 +25,12 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
+def slices(batches: Iterable[pa.RecordBatch], column: int | str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``size`` bytes of text; a longer text stands alone.
+
+    Reading them frees what earlier jobs have kept in this worker.
+    """
+    free_unused()
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths, dtype=np.int64)
@@ -66,7 +71,8 @@ class Words:
         if empty >= 0:  # left by white space at the ends of a text
             real = self.codes != empty
             self.bounds = np.concatenate([[0], np.cumsum(real)])[self.bounds]
-            self.codes = self.codes[real]
+            self.codes = self.codes[real] - (self.codes[real] > empty)
+            self.vocabulary = self.vocabulary.filter(pc.not_equal(self.vocabulary, ""))
 
     @property
     def counts(self) -> np.ndarray:
@@ -107,15 +113,32 @@ def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     return np.cumsum(steps[:n]) > 0
 
 
-def once_per_worker(key: str, make: Callable):
-    """What ``make`` returns, kept for later tasks of the same Python worker.
+def _kept() -> dict[str, tuple]:
+    """What this Python worker keeps between tasks, each with the task that last asked for it.
 
     Functions arrive pickled with each task, so their own globals don't last.
     """
-    kept = sys.modules.setdefault("tallybus_worker_state", types.ModuleType("tallybus_worker_state")).__dict__
-    if key not in kept:
-        kept[key] = make()
-    return kept[key]
+    return sys.modules.setdefault("tallybus_worker_state", types.ModuleType("tallybus_worker_state")).__dict__.setdefault("kept", {})
+
+
+def _task() -> int | None:
+    context = TaskContext.get()
+    return context and context.taskAttemptId()
+
+
+def once_per_worker(key: str, make: Callable):
+    """What ``make`` returns, kept for later tasks of the same Python worker, until one that doesn't ask for it."""
+    kept = _kept()
+    found = kept[key][1] if key in kept else make()
+    kept[key] = _task(), found
+    return found
+
+
+def free_unused() -> None:
+    """Drop what other tasks have kept in this worker and the current one has not asked for."""
+    kept, task = _kept(), _task()
+    for key in [key for key, (last, _) in kept.items() if last != task]:
+        del kept[key]
 
 
 class Remembered:
