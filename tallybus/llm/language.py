@@ -54,7 +54,7 @@ def fit_language_model(
     sample, languages = sample_by_language(docs, max_documents, min_documents, or_all=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=1 << 20):  # letter groups take far more room than the text
             words = Words(pc.utf8_lower(batch.column("text")))
             vocabulary = words.vocabulary.to_pylist()
             lettered = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)
@@ -153,7 +153,7 @@ def predictor(docs: DataFrame, model: LanguageModel) -> Callable:
 
     def predict(batches: Iterator[pa.RecordBatch], text: int | str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         model = LanguageModel(*spread.value)
-        known_words = once_per_worker(key, lambda: Remembered(lambda words: [word_scores(model, words)]))
+        known_words = once_per_worker(key, lambda: Remembered(lambda words: [word_scores(model, words)], most=200_000))
         for batch in slices(batches, text):
             words = Words(pc.utf8_lower(batch.column(text)))
             lettered = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)

@@ -123,7 +123,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_vocabulary = vocabulary_encoder(name)
-        for batch in slices(batches, size=10 << 20):
+        for batch in slices(batches, size=(4 if with_ids else 10) << 20):
             words = Words(folded(batch.column("text")))
             sizes, packed = encode_vocabulary(words.vocabulary)
             flat = np.frombuffer(packed, "<u4")
