@@ -40,8 +40,9 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 def merge_increment(spark: SparkSession, root: str, increment: DataFrame, batch_id: int) -> bool:
     """Upsert ``increment`` (word, count) into the store; False if already merged.
 
-    Stored words gain the increment's count, new words are inserted, other
-    words stay as they are.  The increment is combined with the snapshot by
+    Stored words gain the increment's count (a negative one takes words out),
+    new words are inserted, and other words stay as they are.  Words left with
+    no occurrence go.  The increment is combined with the snapshot by
     a full outer join on ``word``.
     """
     commits = _committed(spark, root)
@@ -52,7 +53,7 @@ def merge_increment(spark: SparkSession, root: str, increment: DataFrame, batch_
     merged = base.join(inc, F.col("s.word") == F.col("i.word"), "full_outer").select(
         F.coalesce(F.col("s.word"), F.col("i.word")).alias("word"),
         (F.coalesce(F.col("s.count"), F.lit(0)) + F.coalesce(F.col("i.count"), F.lit(0))).cast("bigint").alias("count"),
-    )
+    ).where("count != 0")
     version = (commits[-1][0] + 1) if commits else 0
     path = f"{root}/data/{version}-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(path)

@@ -103,9 +103,9 @@ def lookup_counts(probes: DataFrame, counts: DataFrame, word_col: str = "word")
     return joined.withColumn("count", F.coalesce(F.col("__c"), F.lit(0)).cast("bigint")).drop("__w", "__c")
 
 
-def count_ranges(occurrences: DataFrame, width: int = 1 << 16) -> DataFrame:
-    """How often each word occurs in each range of ``width`` record numbers: ``word``, ``range``, ``count``."""
-    return occurrences.select("word", _range(width).alias("range")).groupBy("word", "range").agg(F.count(F.lit(1)).alias("count"))
+def count_ranges(rows: DataFrame, width: int = 1 << 16, by: str = "word") -> DataFrame:
+    """How often each word (or other value of ``by``) occurs in each range of ``width`` record numbers."""
+    return rows.select(by, _range(width).alias("range")).groupBy(by, "range").agg(F.count(F.lit(1)).alias("count"))
 
 
 def _range(width: int) -> Column:
@@ -115,8 +115,10 @@ def _range(width: int) -> Column:
     return F.coalesce(F.expr(f"(seq - pmod(seq, {int(width)})) div {int(width)}"), F.lit(0).cast("bigint"))
 
 
-def number_occurrences(occurrences: DataFrame, ranges: DataFrame, width: int = 1 << 16) -> DataFrame:
-    """Every occurrence with its word's running count in (seq, pos) order.
+def number_occurrences(
+    rows: DataFrame, ranges: DataFrame, width: int = 1 << 16, by: str = "word", order: tuple[str, ...] = ("seq", "pos")
+) -> DataFrame:
+    """Every row with ``count``, its number in ``order`` among those of the same word (or other value of ``by``).
 
     A frequent word has as many occurrences as the log has sentences, so one
     window over the word would put them all in one task.  Instead, ``ranges``
@@ -124,17 +126,17 @@ def number_occurrences(occurrences: DataFrame, ranges: DataFrame, width: int = 1
     record numbers, a window over those few rows gives the count before each
     range, and occurrences are numbered inside their range only.
     """
-    earlier = Window.partitionBy("word").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.select("word", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("word", "range").orderBy("seq", "pos"))
-    numbered = occurrences.select("word", "seq", "pos", _range(width).alias("range")).join(offsets, ["word", "range"])
-    return numbered.select("word", "seq", "pos", (inside + F.col("before")).cast("bigint").alias("count"))
+    earlier = Window.partitionBy(by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select(by, "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy(by, "range").orderBy(*order))
+    numbered = rows.withColumn("range", _range(width)).join(offsets, [by, "range"])
+    return numbered.select(*rows.columns, (inside + F.col("before")).cast("bigint").alias("count"))
 
 
 def running_counts(records: DataFrame, width: int = 1 << 16) -> DataFrame:
     """Every token occurrence with its word's running count in (seq, pos) order."""
     occurrences = split_words(records, keep=("seq",))
-    return number_occurrences(occurrences, count_ranges(occurrences, width), width)
+    return number_occurrences(occurrences.select("word", "seq", "pos"), count_ranges(occurrences, width), width)
 
 
 def first_seen(records: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybus.operators import records as R
+from tallybus.operators.partitioning import repartition_records
 from tallybus.operators.positions import consumer_lag
+from tallybus.operators.search import search_messages
 from tallybus.plans.common import topic_records, write_table
 from tallybus.session import new_run_dir
 from tallybus.sources.tables import read_table
@@ -72,6 +74,16 @@ def compaction_savings(spark: SparkSession, base_dir: str) -> DataFrame:
 TOPIC_TABLES = {"messages": "topic_messages", "envelopes": "envelope_frames"}
 
 
+def repartition_topic(spark: SparkSession, base_dir: str, partitions: int = 16, folder: str | None = None) -> DataFrame:
+    """Write the topic with another number of partitions, each key's records together and in order."""
+    return write_table(repartition_records(topic_records(spark, base_dir, *TOPIC_COLUMNS), partitions), "repartitioned-topic", folder)
+
+
+def find_messages(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each text looked up, the ``k`` newest messages that hold all its words."""
+    return search_messages(topic_records(spark, base_dir, "key", "value"), read_table(spark, base_dir, "count_probes"), k)
+
+
 def consumer_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far every subscriber group lies behind the end of its topic, per partition."""
     topics = {"messages": "topic_messages", "envelopes": "envelope_frames"}

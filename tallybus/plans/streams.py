@@ -145,7 +145,7 @@ def stream_running_word_counts(spark: SparkSession, base_dir: str, run_folder: s
         .start()
     )
     run_until_caught_up(query)
-    return number_occurrences(read_word_log(spark, root), state_table(spark, f"{root}/ranges-checkpoint", ["word", "range"]))
+    return number_occurrences(read_word_log(spark, root).select("word", "seq", "pos"), state_table(spark, f"{root}/ranges-checkpoint", ["word", "range"]))
 
 
 def live_count_lookups(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:

@@ -165,6 +165,21 @@ counts AS (SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(t) AS word
 SELECT p.probe_id, p.word, coalesce(c.count, 0)::BIGINT AS count
 FROM count_probes p LEFT JOIN counts c ON p.word = c.word"""
 
+FIND_MESSAGES_SQL = "WITH" + _TOKENS_CTE.format(cols="key, value") + """,
+asked AS (
+  SELECT probe_id, list_filter(regexp_split_to_array(lower(replace(word, 'İ', 'i' || chr(775))), '[^a-zA-Z0-9_]+'), lambda w: w <> '') AS words
+  FROM count_probes),
+hits AS (
+  SELECT probe_id, row_number() OVER (PARTITION BY probe_id ORDER BY seq DESC) AS rank, seq, key
+  FROM asked JOIN tok ON len(words) > 0 AND list_has_all(t, words))
+SELECT probe_id, rank::INT AS rank, seq, key FROM hits WHERE rank <= 10"""
+
+ERASED_WORD_COUNTS_SQL = "WITH" + _TOKENS_CTE.format(cols="key, value") + """,
+deleted AS (SELECT key, max(seq) AS until FROM rec WHERE key IS NOT NULL AND value IS NULL GROUP BY key)
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(t) AS word FROM tok LEFT JOIN deleted USING (key) WHERE until IS NULL OR seq >= until)
+GROUP BY word"""
+
 LIVE_COUNT_LOOKUPS_SQL = "WITH" + _TOKENS_CTE.format(cols="value, appended_at") + """
 SELECT p.probe_id, p.word, count(t.word)::BIGINT AS count
 FROM count_probes p
