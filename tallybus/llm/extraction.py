@@ -3,10 +3,11 @@
 Tags that occur equally often on each of a host's pages form an equivalence
 class: they have the same occurrence vector.  Vectors are compared by a sum of
 page hashes times occurrences, which Spark aggregates without ever bringing a
-host's pages together.  Classes of tags that stand once on every page are the
-template's frame, and their elements nest: the chain of frame elements around a
-text is its slot.  What a slot holds on most pages belongs to the template, and
-what varies is the page's own.  Of the varying slots, names of tags and classes
+host's pages together.  Classes whose tags stand once on a page are parts of the
+template: its frame, found on every page, and optional parts.  Their elements
+nest, and the chain of them around a text is its slot.  A slot that holds the
+same on most pages belongs to the template, and one that varies is the page's
+own, with all that it holds.  Of the varying slots, names of tags and classes
 tell the main ones from menus, adverts and the like.
 """
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybus.llm.words import hashes, slices
+from tallybus.session import new_run_dir
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -70,10 +72,12 @@ def tag_counts(html: str) -> Counter:
     return Counter(" ".join([name, *named(attributes)]) for name, attributes in tags)
 
 
-def deduce_templates(pages: DataFrame, share: float = 0.9) -> DataFrame:
-    """Per ``host``, its ``frame``: the tags of classes that stand once on at least ``share`` of the host's pages.
+def deduce_templates(pages: DataFrame, share: float = 0.9, optional: float = 0.1) -> DataFrame:
+    """Per ``host``, its ``frame``: the tags of all equivalence classes that are parts of the template.
 
-    Pages without a host form one group.
+    Those are classes whose tags stand once on a page, on at least ``share`` of
+    the host's pages, or as a group of several tags on at least ``optional`` of
+    them.  Pages without a host form one group.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +96,10 @@ def deduce_templates(pages: DataFrame, share: float = 0.9) -> DataFrame:
     tags = found.groupBy("host", "tag").agg(vector, F.count("*").alias("pages"), F.sum("n").alias("times"))
     # The empty tag stands once on every page, so it carries the vector and number of all pages.
     every = tags.where("tag = ''").select("host", F.col("vector").alias("all"), F.col("pages").alias("of"))
-    classes = tags.join(every, "host").where("tag != '' AND times = pages")
-    frame = classes.where((F.col("vector") == F.col("all")) | (F.col("pages") >= share * F.col("of")))
-    return frame.groupBy("host").agg(F.collect_set("tag").alias("frame"))
+    alike = tags.where("tag != '' AND times = pages").groupBy("host", "vector", "pages").agg(F.collect_set("tag").alias("class"))
+    group = (F.size("class") > 1) & (F.col("pages") > 1) & (F.col("pages") >= optional * F.col("of"))
+    frame = alike.join(every, "host").where((F.col("vector") == F.col("all")) | (F.col("pages") >= share * F.col("of")) | group)
+    return frame.groupBy("host").agg(F.flatten(F.collect_list("class")).alias("frame"))
 
 
 class Piece(NamedTuple):
@@ -155,15 +160,17 @@ def cut_page(html: str, frame: set[str]) -> list[Piece]:
     return [Piece(slot, text, article, not wrappers.issuperset(marks)) for slot, text, article, marks in found]
 
 
-def piece_keys(pieces: list[Piece]) -> np.ndarray:
-    """A hash of each text in its slot."""
-    return hashes(pa.array([f"{x.slot}\n{' '.join(x.text.split())}" for x in pieces], pa.string())).view(np.int64)
+def text_keys(texts: list[str]) -> np.ndarray:
+    """A hash of each text."""
+    return hashes(pa.array(texts, pa.string())).view(np.int64)
 
 
-def template_texts(pages: DataFrame, share: float = 0.5, min_pages: int = 4) -> DataFrame:
-    """Per ``host``, its ``fixed`` texts: hashes of those that fill the same slot on at least ``share`` of the pages.
+def template_slots(pages: DataFrame, share: float = 0.5, same: float = 0.9, min_pages: int = 4) -> DataFrame:
+    """Per ``host``, its ``fixed`` slots: hashes of those that hold the same on most pages.
 
-    Copies of a page count once.  Hosts with fewer than ``min_pages`` different pages have none.
+    Of a fixed slot's texts, counted once a page, at least ``same`` stand there
+    on ``share`` of the host's pages or more.  Copies of a page count once.
+    Hosts with fewer than ``min_pages`` different pages have no fixed slots.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,27 +179,31 @@ def template_texts(pages: DataFrame, share: float = 0.5, min_pages: int = 4) ->
             cuts = [cut_page(html or "", set(frame or ())) for html, frame in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
             cuts = [[x for x in pieces if x.text.strip()] for pieces in cuts]
             of = pa.array(np.repeat(np.arange(len(cuts)), [len(x) for x in cuts]))
-            keys = pa.array(piece_keys([x for pieces in cuts for x in pieces]))
-            yield pa.RecordBatch.from_pydict({"host": host, "page": page, "key": pa.nulls(len(cuts), pa.int64())})
-            yield pa.RecordBatch.from_pydict({"host": host.take(of), "page": page.take(of), "key": keys})
-
-    found = pages.select("host", F.xxhash64("html").alias("page"), "html", "frame").mapInArrow(cut, "host string, page long, key long")
-    times = found.distinct().groupBy("host", "key").agg(F.count("*").alias("pages"))
-    # The null key stands once for every page.
-    every = times.where("key IS NULL").select("host", F.col("pages").alias("of")).where(F.col("of") >= min_pages)
-    fixed = times.where("key IS NOT NULL").join(every, "host").where(F.col("pages") >= share * F.col("of"))
-    return fixed.groupBy("host").agg(F.collect_set("key").alias("fixed"))
+            slots = pa.array(text_keys([x.slot for pieces in cuts for x in pieces]))
+            keys = pa.array(text_keys([" ".join(x.text.split()) for pieces in cuts for x in pieces]))
+            none = pa.nulls(len(cuts), pa.int64())
+            yield pa.RecordBatch.from_pydict({"host": host, "page": page, "slot": none, "key": none})
+            yield pa.RecordBatch.from_pydict({"host": host.take(of), "page": page.take(of), "slot": slots, "key": keys})
+
+    schema = "host string, page long, slot long, key long"
+    found = pages.select("host", F.xxhash64("html").alias("page"), "html", "frame").mapInArrow(cut, schema)
+    times = found.distinct().groupBy("host", "slot", "key").agg(F.count("*").alias("pages"))
+    # The null slot stands once for every page.
+    every = times.where("slot IS NULL").select("host", F.col("pages").alias("of")).where(F.col("of") >= min_pages)
+    repeated = F.coalesce(F.sum(F.when(F.col("pages") >= share * F.col("of"), F.col("pages"))), F.lit(0))
+    slots = times.where("slot IS NOT NULL").join(every, "host").groupBy("host", "slot").agg(repeated.alias("repeated"), F.sum("pages").alias("all"))
+    return slots.where(F.col("repeated") >= same * F.col("all")).groupBy("host").agg(F.collect_set("slot").alias("fixed"))
 
 
 def main_text(pieces: list[Piece], own: list[bool]) -> str:
-    """The text of a page's main slots, blocks joined by one space; ``own`` tells its texts from the template's.
+    """The text of a page's main slots, blocks joined by one space; ``own`` tells its slots from the template's.
 
-    That is the page's own text inside its article, or without one, in all
+    That is all text inside its article, or without one, the text of its own
     slots that aren't menus, adverts and the like.  Where nothing is left, the
     class names and then the template's texts don't count.
     """
     for by_class, by_template in ((True, True), (False, True), (True, False), (False, False)):
-        kept = [x for x, new in zip(pieces, own) if (new or not by_template or not x.text.strip()) and not (by_class and x.named_aside)]
+        kept = [x for x, new in zip(pieces, own) if (new or x.article or not by_template or not x.text.strip()) and not (by_class and x.named_aside)]
         for some in ([x for x in kept if x.article], kept):
             if text := " ".join("".join(x.text for x in some).split()):
                 return text
@@ -208,15 +219,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html").withColumn("host", host)
-    framed = pages.join(deduce_templates(pages), "host", "left")
-    joined = framed.join(template_texts(framed), "host", "left").select("page_id", "url", "html", "frame", "fixed")
+
+    def stored(templates: DataFrame) -> DataFrame:
+        """Templates written down: Spark then knows their size, and moves no pages to join small ones."""
+        folder = new_run_dir(pages.sparkSession, "templates")
+        templates.write.parquet(folder)
+        return pages.sparkSession.read.parquet(folder)
+
+    framed = pages.join(stored(deduce_templates(pages)), "host", "left")
+    joined = framed.join(stored(template_slots(framed)), "host", "left").select("page_id", "url", "html", "frame", "fixed")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             cuts = [cut_page(html or "", set(frame or ())) for html, frame in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
-            keys = iter(piece_keys([x for pieces in cuts for x in pieces]).tolist())
+            slots = iter(text_keys([x.slot for pieces in cuts for x in pieces]).tolist())
             fixed = [set(x or ()) for x in batch.column("fixed").to_pylist()]
-            texts = [main_text(pieces, [next(keys) not in known for _ in pieces]) for pieces, known in zip(cuts, fixed)]
+            texts = [main_text(pieces, [next(slots) not in known for _ in pieces]) for pieces, known in zip(cuts, fixed)]
             text = pa.array(texts, pa.string())
             columns = {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": text}
             yield pa.RecordBatch.from_pydict(columns | {"n_chars": pc.utf8_length(text).cast(pa.int64())})
