@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallybus.functions.text import has_empty_word, with_tokens
 
 CASES = [
-    ("Kafka Producer and Consumer", ["kafka", "producer", "and", "consumer"]),
+    ("Two Ferries left at Dawn", ["two", "ferries", "left", "at", "dawn"]),
     ("Hello, hello!", ["hello", "hello"]),
     (" lead", ["", "lead"]),
     ("...a...b...", ["", "a", "b"]),
