@@ -8,13 +8,16 @@ follows a second branch, so that similar pairs don't die out on long paths.
 Nodes with few documents are compared exhaustively; larger ones branch on.
 
 Copies would keep large nodes together forever.  Therefore equal sets are
-merged first, then every document is compared with the likeliest of the first
-members of its nodes, and from there on only documents of different groups are
-compared.
+merged first.  On every level each document of a large node is then compared
+with the likeliest of the first members of its nodes, and from there on only
+documents of different groups are compared.  A node with one large group and
+few other documents doesn't branch on: its group is dealt out to several tasks,
+each of which gets all the others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +33,13 @@ from tallybus.session import work_dir
 
 #: Minwise functions; each tree takes them in an order of its own.
 FUNCTIONS = 64
-TREES = 12
-#: Nodes up to this size are compared exhaustively.
-SMALL = 1000
-DEPTH = 24
+#: Documents compared in one task; one with many shingles counts as one for each started ``LOAD``.
+SMALL = 4000
+LOAD = 1000
+#: Levels after which nodes of any size are compared, in blocks.
+DEPTH = 8
+#: The share of pairs just similar enough that at least one tree must lead to a common node on the last level.
+RECALL = 0.998
 #: Pairs whose minwise shingles agree less often are not looked at further.  At similarity 0.8, agreement in under
 #: 0.5 of 64 functions has a probability of about one in a hundred million.
 AGREEMENT = 0.5
@@ -163,6 +169,18 @@ def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
+def alike(sketch: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Which documents have a sketch like that of one with another label."""
+    found, columns = np.zeros(len(label), bool), np.ascontiguousarray(sketch.T)
+    for low in range(0, len(label), 256):
+        rows = slice(low, low + 256)
+        equal = np.zeros((len(label[rows]), len(label)), np.uint8)
+        for column in columns:
+            equal += column[rows, None] == column
+        found[rows] = ((equal >= AGREEMENT * FUNCTIONS) & (label[rows, None] != label)).any(1)
+    return found
+
+
 def promising(nodes: DataFrame) -> DataFrame:
     """The rows whose ``sketch`` is like that of a document of another group (``label``) in the same node."""
 
@@ -170,7 +188,13 @@ def promising(nodes: DataFrame) -> DataFrame:
         for table in whole_nodes(batches):
             node, label = table["node"].to_numpy(), table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
             sketch = sketch_matrix(table["sketch"].to_pylist())
-            found, same, step = np.zeros(len(node), bool), np.arange(len(node)), 1
+            edges = np.flatnonzero(np.r_[True, np.diff(node) != 0, True])
+            sizes, found = np.diff(edges), np.zeros(len(node), bool)
+            for k in np.flatnonzero(sizes > 50):
+                inside = slice(edges[k], edges[k + 1])
+                found[inside] = alike(sketch[inside], label[inside])
+            # The many small nodes are compared together, each row with the next one, the next but one, and so on.
+            same, step = np.flatnonzero(np.repeat(sizes <= 50, sizes)), 1
             while len(same := same[same + step < len(node)]) and len(same := same[node[same] == node[same + step]]):
                 left = same[label[same] != label[same + step]]
                 left = left[agreement(sketch[left], sketch[left + step]) >= AGREEMENT]
@@ -184,22 +208,46 @@ def promising(nodes: DataFrame) -> DataFrame:
 
 
 def shared_shingles(row: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
-    """How many shingles each two of ``n`` sets have in common, given the set and value of every shingle."""
+    """How many shingles each two of ``n`` sets have in common, given the set and value of every shingle.
+
+    Only places above the diagonal are right.
+    """
     _, code, times = np.unique(shingle, return_inverse=True, return_counts=True)
-    row, code = row[times[code] > 1], code[times[code] > 1]
-    code = np.unique(code, return_inverse=True)[1]
-    order = np.argsort(code, kind="stable")
-    row, code = row[order], code[order]
     shared = np.zeros((n, n), np.float32)
+    # Shingles of many sets are multiplied as columns of a matrix; of the others, the pairs of their sets are counted.
+    often = times > max(8, n // 16)
+    rare = np.flatnonzero((times[code] > 1) & ~often[code])
+    rare = rare[np.lexsort((row[rare], code[rare]))]
+    row_of, code_of = row[rare], code[rare]
+    same, step = np.arange(len(rare)), 1
+    while len(same := same[same + step < len(rare)]) and len(same := same[code_of[same] == code_of[same + step]]):
+        np.add.at(shared.reshape(-1), row_of[same] * n + row_of[same + step], np.float32(1))
+        step += 1
+    column = np.cumsum(often) - 1
+    dense = np.flatnonzero(often[code])
+    dense = dense[np.argsort(column[code[dense]], kind="stable")]
+    row_of, code_of = row[dense], column[code[dense]]
     width = max(1, (4 << 20) // n)
-    for low in range(0, code[-1] + 1 if len(code) else 0, width):
-        a, b = np.searchsorted(code, [low, low + width])
-        block = np.zeros((n, min(width, code[-1] + 1 - low)), np.float32)
-        block[row[a:b], code[a:b] - low] = 1
+    for low in range(0, int(often.sum()), width):
+        a, b = np.searchsorted(code_of, [low, low + width])
+        block = np.zeros((n, int(code_of[b - 1]) + 1 - low), np.float32)
+        block[row_of[a:b], code_of[a:b] - low] = 1
         shared += block @ block.T
     return shared
 
 
+def similar_pairs(shared: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of sets of ``n`` shingles, ``shared`` in common, that are at least ``percent`` similar."""
+    found = []
+    for low in range(0, len(n), 500):
+        rows = slice(low, low + 500)
+        # With s in common: 100 s >= percent (n + m - s)
+        enough = (100 + percent) * shared[rows] >= np.float32(percent) * (n[rows, None] + n).astype(np.float32)
+        a, b = np.nonzero(np.triu(enough, low + 1))
+        found.append((a + low, b))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
 def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """``doc_id`` and all shingles (``found``) of the documents in ``ids``, and of few others."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -238,15 +286,13 @@ def links_in_nodes(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -
                 sets = table["found"].slice(low, high - low).combine_chunks()
                 n = pc.list_value_length(sets).to_numpy()
                 shared = shared_shingles(np.repeat(np.arange(len(n)), n), sets.flatten().to_numpy(), len(n))
-                a, b = np.nonzero(np.triu(100 * shared >= percent * (n[:, None] + n - shared), 1))
-                root = smallest_connected(a, b, len(n))
+                root = smallest_connected(*similar_pairs(shared, n, percent), len(n))
                 moved = np.flatnonzero(root != np.arange(len(n)))
                 if len(moved):
                     ids = table["doc_id"].slice(low, high - low).combine_chunks()
                     yield pa.RecordBatch.from_pydict({"a": ids.take(pa.array(root[moved])), "b": ids.take(pa.array(moved))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    nodes = nodes.checkpoint()
     together = nodes.join(full_sets(docs, nodes.select("doc_id"), size), "doc_id").select("node", "doc_id", "found")
     return together.repartition("node").sortWithinPartitions("node").mapInArrow(compare, f"a {kind}, b {kind}")
 
@@ -261,13 +307,60 @@ def branches(nodes: DataFrame, level: int, similarity: float) -> DataFrame:
     return down.withColumn("node", F.xxhash64("tree", "node", function, F.element_at("signature", function + 1))).drop("way")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def trees_needed(similarity: float, depth: int = DEPTH, recall: float = RECALL) -> int:
+    """How many trees it takes until pairs of this similarity share a node of level ``depth`` with probability ``recall``."""
+    second, together = 1 / similarity - 1, 1.0
+    for _ in range(depth):
+        one = similarity * together
+        together = (1 - second) * one + second * (1 - (1 - one) ** 2)
+    return math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
+def first_members(nodes: DataFrame) -> DataFrame:
+    """``a, b``: the first document of each node, and every document of another group (``label``) in the same node."""
+    first = nodes.groupBy("node").agg(F.min(F.struct(F.col("doc_id").alias("a"), F.col("label").alias("of"))).alias("first"))
+    return nodes.join(first.select("node", "first.*"), "node").where("label != of").select("a", F.col("doc_id").alias("b"))
+
+
+def with_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each row the ``label`` of its group, and drop nodes that hold a single group.
+
+    ``load`` becomes that of the whole node, ``others`` that of all groups but the largest, whose label is ``largest``.
+    """
+    nodes = nodes.drop("label").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    groups = nodes.groupBy("node", "label").agg(F.sum("load").alias("load"))
+    sizes = groups.groupBy("node").agg(F.sum("load").alias("total"), F.max(F.struct("load", "label")).alias("top"), F.count("*").alias("n"))
+    sizes = sizes.where("n > 1").select("node", "total", (F.col("total") - F.col("top.load")).alias("others"), F.col("top.label").alias("largest"))
+    return nodes.join(sizes, "node")
+
+
+def in_blocks(nodes: DataFrame, small: int) -> DataFrame:
+    """Deal nodes too large for one task out to several, so that documents of different groups still meet.
+
+    The largest group and the other documents are each cut into blocks.  Every
+    block of the others meets every block, those of the largest group don't
+    meet each other.
+    """
+    whole = F.col("total") <= small
+    blocks = lambda load: F.ceil(2 * load / small)
+    others = F.when(whole, 1).otherwise(blocks(F.col("others")))
+    every = F.when(whole, 1).otherwise(others + blocks(F.col("total") - F.col("others")))
+    in_largest = ~whole & (F.col("label") == F.col("largest"))
+    own = F.when(in_largest, others + F.pmod(F.xxhash64("doc_id"), every - others)).otherwise(F.pmod(F.xxhash64("doc_id"), others))
+    met = F.explode(F.sequence(F.lit(0).cast("long"), F.when(in_largest, others).otherwise(every).cast("long") - 1))
+    dealt = nodes.select("node", "doc_id", "label", own.alias("own"), met.alias("met"))
+    return dealt.select(F.xxhash64("node", F.least("own", "met"), F.greatest("own", "met")).alias("node"), "doc_id", "label")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, small: int = SMALL) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) that chains of near-duplicates connect.
 
     Two documents are near-duplicates when their sets of ``shingle``-word
     shingles, with ASCII letters in lower case, have a Jaccard similarity of
     ``percent`` or more, confirmed on the full sets.  A document of fewer words
     is a single shingle; one without words, or a null text, is linked to none.
+    Nodes of up to ``small`` documents are compared in one task.  Of rows that
+    repeat a ``doc_id`` with other texts, one text stands for all in comparisons.
 
     Returns per row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` of the group) and ``kept`` (whether that is the row's own).
@@ -281,30 +374,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     classes = classes.checkpoint()
     signatures, sketches = classes.select("doc_id", "signature"), classes.select("doc_id", "sketch")
 
-    roots = signatures.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREES))))
-    roots = roots.withColumn("node", F.col("tree").cast("long"))
-    first = branches(roots, 0, percent / 100)
-    shared = first.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("a")).where("size > 1")
-    nodes = first.select("doc_id", "tree", "node").join(shared, "node").checkpoint()
-    first_pairs = likeliest(nodes.select("a", F.col("doc_id").alias("b")).where("a != b"), sketches)
-    links = confirmed(first_pairs, docs, shingle, percent).checkpoint()
-
-    labels = connected_components(links).withColumnRenamed("node", "doc_id")
-    nodes = nodes.select("doc_id", "tree", "node").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    found = []
+    trees = trees_needed(percent / 100)
+    roots = classes.select("doc_id", F.ceil(F.col("n_shingles") / LOAD).alias("load"), F.col("doc_id").alias("label"), "signature")
+    roots = roots.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn("node", F.col("tree").cast("long"))
+    nodes = branches(roots, 0, percent / 100).drop("signature")
+    shared = nodes.groupBy("node").count().where("count > 1").select("node")
+    nodes = nodes.join(shared, "node").checkpoint()
+    links, likely = None, []
     for level in range(1, DEPTH + 1):
-        groups = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
-        nodes = nodes.join(groups.where("low != high").select("node", "size"), "node").checkpoint()
-        large = F.col("size") > (SMALL if level < DEPTH else 1 << 62)
-        found.append(promising(nodes.where(~large).join(sketches, "doc_id")))
-        nodes = nodes.where(large).drop("size")
+        new = confirmed(likeliest(first_members(nodes), sketches), docs, shingle, percent)
+        links = (links.unionByName(new) if links else new).checkpoint()
+        nodes = with_groups(nodes, connected_components(links).toDF("doc_id", "label")).checkpoint()
+        ready = F.lit(level == DEPTH) | (F.least("total", "others") <= small)
+        likely.append(promising(in_blocks(nodes.where(ready), small).join(sketches, "doc_id")).checkpoint())
+        nodes = nodes.where(~ready).select("doc_id", "tree", "node", "load", "label")
         if nodes.isEmpty():
             break
-        nodes = branches(nodes.join(signatures, "doc_id"), level, percent / 100).drop("signature")
-    small = found[0]
-    for more in found[1:]:
-        small = small.unionByName(more)
-    links = links.unionByName(links_in_nodes(small, docs, shingle, percent))
+        nodes = branches(nodes.join(signatures, "doc_id"), level, percent / 100).drop("signature").checkpoint()
+    for more in likely[1:]:
+        likely[0] = likely[0].unionByName(more)
+    links = links.unionByName(links_in_nodes(likely[0], docs, shingle, percent))
 
     labels = connected_components(links)
     classes = classes.join(labels, classes["doc_id"] == labels["node"], "left")
