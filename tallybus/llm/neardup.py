@@ -316,10 +316,20 @@ def trees_needed(similarity: float, depth: int = DEPTH, recall: float = RECALL)
     return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
-def first_members(nodes: DataFrame) -> DataFrame:
-    """``a, b``: the first document of each node, and every document of another group (``label``) in the same node."""
-    first = nodes.groupBy("node").agg(F.min(F.struct(F.col("doc_id").alias("a"), F.col("label").alias("of"))).alias("first"))
-    return nodes.join(first.select("node", "first.*"), "node").where("label != of").select("a", F.col("doc_id").alias("b"))
+def with_first(nodes: DataFrame) -> DataFrame:
+    """Drop documents that are alone in their node, and give the others the ``first`` one there and its group, ``of``."""
+    first = F.min(F.struct(F.col("doc_id").alias("first"), F.col("label").alias("of")))
+    shared = nodes.groupBy("node").agg(first.alias("found"), F.count("*").alias("n")).where("n > 1")
+    return nodes.join(shared.select("node", "found.*"), "node")
+
+
+def followed(links: DataFrame) -> DataFrame:
+    """``doc_id, label``: the document that two links in a row lead to, each to the smallest ``a`` that ``b`` is linked with.
+
+    That finds most groups without repeated shuffles; one found in parts only costs comparisons.
+    """
+    up = links.groupBy("b").agg(F.min("a").alias("a"))
+    return up.join(up.toDF("a", "top"), "a", "left").select(F.col("b").alias("doc_id"), F.coalesce("top", "a").alias("label"))
 
 
 def with_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -377,20 +387,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, small:
     trees = trees_needed(percent / 100)
     roots = classes.select("doc_id", F.ceil(F.col("n_shingles") / LOAD).alias("load"), F.col("doc_id").alias("label"), "signature")
     roots = roots.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn("node", F.col("tree").cast("long"))
-    nodes = branches(roots, 0, percent / 100).drop("signature")
-    shared = nodes.groupBy("node").count().where("count > 1").select("node")
-    nodes = nodes.join(shared, "node").checkpoint()
+    nodes = with_first(branches(roots, 0, percent / 100).drop("signature")).checkpoint()
     links, likely = None, []
     for level in range(1, DEPTH + 1):
-        new = confirmed(likeliest(first_members(nodes), sketches), docs, shingle, percent)
+        pairs = nodes.where("label != of").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+        new = confirmed(likeliest(pairs, sketches), docs, shingle, percent)
         links = (links.unionByName(new) if links else new).checkpoint()
-        nodes = with_groups(nodes, connected_components(links).toDF("doc_id", "label")).checkpoint()
+        nodes = with_groups(nodes.drop("first", "of"), followed(links)).checkpoint()
         ready = F.lit(level == DEPTH) | (F.least("total", "others") <= small)
         likely.append(promising(in_blocks(nodes.where(ready), small).join(sketches, "doc_id")).checkpoint())
         nodes = nodes.where(~ready).select("doc_id", "tree", "node", "load", "label")
         if nodes.isEmpty():
             break
-        nodes = branches(nodes.join(signatures, "doc_id"), level, percent / 100).drop("signature").checkpoint()
+        nodes = with_first(branches(nodes.join(signatures, "doc_id"), level, percent / 100).drop("signature")).checkpoint()
     for more in likely[1:]:
         likely[0] = likely[0].unionByName(more)
     links = links.unionByName(links_in_nodes(likely[0], docs, shingle, percent))
