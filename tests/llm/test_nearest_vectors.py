@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from tallybus.llm import vectors
 
@@ -20,3 +21,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     found = vectors.nearest_neighbours(table, table.where(table["vec_id"].isin(asked))).collect()
     assert {(r["query_id"], r["rank"]): (r["vec_id"], round(r["score"], 9)) for r in found} == expected
     assert len(found) == len(expected)
+
+
+def test_rows_for_many_lists_come_in_small_batches():
+    drawn = np.random.default_rng(5).normal(size=(900, 4))
+    batch = pa.RecordBatch.from_pydict({"query": np.arange(900), "embedding": drawn.tolist()})
+    found = [*vectors.with_lists(iter([batch]), drawn[:300], 200)]
+    assert max(part.num_rows for part in found) <= vectors.BLOCK
+    pairs = {(q, x) for part in found for q, x in zip(part["query"].to_pylist(), part["list"].to_pylist())}
+    assert len(pairs) == sum(part.num_rows for part in found) == 900 * 200
+    assert all((q, q) in pairs for q in range(300))
