@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallybus.llm import scoring
@@ -54,3 +55,11 @@ def test_weights_follow_the_better_estimate():
     held = pd.DataFrame({"bucket": [3, 3], "own": [0.5, 0.0], "overall": [0.01, 0.01], "n": [90, 10]})
     weights = scoring.learn_weights(held, 0.001)
     assert weights[3][0] > 0.85 and list(weights[9]) == list(weights[3]) and math.isclose(weights.sum(), 65)
+
+
+def test_large_rows_are_saved_in_small_groups(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id", "transform(sequence(1, 250000), x -> xxhash64(x, id)) AS numbers").coalesce(1)
+    assert scoring.save(rows, f"{tmp_path}/rows").count() == 40
+    (file,) = (tmp_path / "rows").glob("*.parquet")
+    found = pq.ParquetFile(file).metadata
+    assert max(found.row_group(k).total_byte_size for k in range(found.num_row_groups)) < 2 * scoring.ROW_GROUP_BYTES
