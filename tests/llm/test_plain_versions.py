@@ -72,3 +72,11 @@ def test_near_duplicate_groups(docs, texts):
                 group = {k: low if g == high else g for k, g in group.items()}
     found = neardup.near_duplicates(docs, shingle=4).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def test_references_count_every_labelled_text(spark):
+    # Made up for the test: one language with more texts than a sample would hold, each word in one text only.
+    table = spark.range(6000).selectExpr("id AS doc_id", "concat('w', id, ' the') AS text", "'en' AS lang")
+    found = quality.fit_references(table)
+    shares = dict(zip(found.vocabulary, found.words[0]))
+    assert shares["the"] == 0.5 and {x for w, x in shares.items() if w != "the"} == {1 / 12000}

@@ -17,7 +17,7 @@ def mostly_english(spark):
 
 
 def test_a_rare_language_has_a_quality_reference(mostly_english):
-    references = quality.fit_references(mostly_english, max_documents=100)
+    references = quality.fit_references(mostly_english)
     assert references.languages == ["de", "en"]
     german = mostly_english.where("lang = 'de'")
     assert all(r["word_distance"] < 0.3 for r in quality.quality_rules(german, references).collect())
