@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from tallybus.operators import counts_store, erasure
+from tallybus.operators import counts_store, erasure, search
 from tallybus.operators import words as W
 from tallybus.operators.partitioning import key_hashes
 from tallybus.operators.search import search_messages
@@ -57,6 +57,24 @@ def test_search_needs_all_words(spark):
     assert found == {0: [(1, 29, "k29"), (2, 28, "k28")], 1: [(1, 29, "k29"), (2, 28, "k28")], 7: [(1, 7, "k7")]}
 
 
+def test_old_records_are_searched_only_for_rare_words(spark, monkeypatch):
+    texts = {n: " ".join(["all", *["even"] * (n % 2 == 0), *["hundreds"] * (n % 100 == 0), *["early"] * (n < 7)]) for n in range(1000)}
+    asked = ["all", "even all", "hundreds", "early", "hundreds even", "early even", "early hundreds", "none"]
+    looked_for, whole = [], search._holding_all
+
+    def holding_all(records, wanted):
+        looked_for.append({r["words"] for r in wanted.collect()})
+        return whole(records, wanted)
+
+    monkeypatch.setattr(search, "_holding_all", holding_all)
+    records = spark.createDataFrame([(n, None, text) for n, text in texts.items()], "seq long, key string, value string")
+    found = search_messages(records, spark.createDataFrame([*enumerate(asked)], "probe_id int, word string"), k=5).collect()
+    newest = {n: sorted((s for s in texts if set(words.split()) <= set(texts[s].split())), reverse=True)[:5] for n, words in enumerate(asked)}
+    assert sorted((r["probe_id"], r["rank"], r["seq"]) for r in found) == [(n, k, s) for n in newest for k, s in enumerate(newest[n], 1)]
+    assert "all" in looked_for[0] and "all even" in looked_for[0]
+    assert looked_for[-1] == {"hundreds", "early", "even hundreds", "early even", "early hundreds", "none"}
+
+
 def test_erasure_of_deleted_keys(spark, odd, scratch):
     records = PR.topic_records(spark, odd, *PR.TOPIC_COLUMNS)
     store = f"{scratch}/counts"
