@@ -4,6 +4,8 @@ Probes and the occurrences of their words are merged in time order, and each
 probe gets the number of occurrences before it.  The merged rows are sorted over
 all tasks by word and time, so a very frequent word is spread over as many tasks
 as it needs; what the tasks before have counted of it is added afterwards.
+Occurrences in an hour in which nobody asks about their word are counted before
+they are sorted, as their order within that hour changes no answer.
 """
 
 from __future__ import annotations
@@ -48,6 +50,15 @@ def _count_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(pa.array([last], pa.string()), pa.nulls(1, asked.type), np.array([total]))
 
 
+def times_to_sort(occurrences: DataFrame, probes: DataFrame) -> DataFrame:
+    """``word, at, n``: how often each word asked about occurred at a time, or in an hour without probes of it."""
+    hour = lambda at: F.floor(F.unix_micros(at) / F.lit(3_600_000_000)).cast("int")
+    asked = probes.groupBy("word").agg(F.collect_set(hour("asked_at")).alias("hours"))
+    start = F.timestamp_micros(hour("appended_at") * F.lit(3_600_000_000).cast("long"))
+    at = F.when(F.array_contains("hours", hour("appended_at")), F.col("appended_at")).otherwise(start)
+    return occurrences.join(asked, "word").groupBy("word", at.alias("at")).agg(F.count("*").alias("n"))
+
+
 def counts_as_of(probes: DataFrame, occurrences: DataFrame) -> DataFrame:
     """How often each probe's ``word`` had occurred by its ``asked_at``.
 
@@ -59,12 +70,7 @@ def counts_as_of(probes: DataFrame, occurrences: DataFrame) -> DataFrame:
     work_dir(probes.sparkSession)  # makes sure a checkpoint folder is set
     probes = probes.drop("count")
     asked = probes.select("word", F.col("asked_at").alias("at"), F.lit(0).cast("long").alias("n"), F.struct("*").alias("probe"))
-    risen = (
-        occurrences.join(probes.select("word").distinct(), "word", "left_semi")
-        .groupBy("word", F.col("appended_at").alias("at"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("probe", F.lit(None).cast(asked.schema["probe"].dataType))
-    )
+    risen = times_to_sort(occurrences, probes).withColumn("probe", F.lit(None).cast(asked.schema["probe"].dataType))
     order = ["word", "at", "asks"]
     merged = risen.unionByName(asked).withColumn("asks", F.col("probe").isNotNull()).repartitionByRange(*order).sortWithinPartitions(*order)
     schema = asked.drop("at", "n").schema

@@ -4,7 +4,7 @@ import datetime as dt
 import random
 
 from compare import assert_same, duck
-from tallybus.operators.lookups import counts_as_of
+from tallybus.operators.lookups import counts_as_of, times_to_sort
 from tallybus.plans import streams as S
 from tallybus.plans import words as PW
 from tallybus.streaming.live import LiveWordCounts
@@ -96,3 +96,17 @@ def test_counts_move_to_another_number_of_partitions(spark, scratch):
         with live.start(topic(spark, new), every="0 seconds"):
             live.catch_up()
             assert live.top() == [("all", 44 + bool(extra))] and live.count_of("word4") == 6 and live.count_of("new") == 1
+
+
+def test_hours_without_probes_are_counted_before_sorting(spark):
+    """Three days of a word asked about at the edges of an hour: only that hour's times are kept apart."""
+    hour = dt.timedelta(hours=1)
+    times = [T0 + k * dt.timedelta(minutes=10) for k in range(3 * 24 * 6)]
+    asked = [T0 + 5 * hour, T0 + 6 * hour - dt.timedelta(microseconds=1), None]
+    probes = spark.createDataFrame([*enumerate(["w"] * 3)], "id int, word string").join(
+        spark.createDataFrame([*enumerate(asked)], "id int, asked_at timestamp"), "id"
+    )
+    occurrences = spark.createDataFrame([("w", at) for at in times], "word string, appended_at timestamp")
+    assert times_to_sort(occurrences, probes).count() == 3 * 24 - 1 + 6
+    found = {r["id"]: r["count"] for r in counts_as_of(probes, occurrences).collect()}
+    assert found == {k: sum(at <= to for at in times) if to else 0 for k, to in enumerate(asked)}
