@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybus.functions.text import with_tokens
+from tallybus.session import work_dir
 
 
 def _token_arrays(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -48,7 +49,9 @@ def message_clusters(records: DataFrame, k: int = 8, features: int = 1 << 12, ma
     Returns ``(assignments, model)`` with one ``seq, cluster`` row per record.
     """
     docs = _token_arrays(records, keep=("seq",))
-    tf = HashingTF(numFeatures=features, inputCol="tokens", outputCol="tf").transform(docs)
+    work_dir(records.sparkSession)  # makes sure a checkpoint folder is set
+    # Weighting, clustering and assigning each read these again.
+    tf = HashingTF(numFeatures=features, inputCol="tokens", outputCol="tf").transform(docs).select("seq", "tf").checkpoint()
     idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
     unit = Normalizer(inputCol="tfidf", outputCol="features").transform(idf.transform(tf))
     model = BisectingKMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="cluster").fit(unit)

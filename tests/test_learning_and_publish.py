@@ -78,3 +78,18 @@ def test_publish_refuses_stream_owned_folder(spark, scratch):
     q.awaitTermination()
     with pytest.raises(ValueError):
         publish(df, f"{scratch}/owned")
+
+
+def test_clustering_reads_its_records_once(spark):
+    from tallybus.operators import learning
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = spark.range(40).selectExpr("id AS seq", "concat('word', id % 4, ' other', id % 3) AS value")
+    assigned, _ = learning.message_clusters(records.mapInArrow(count, records.schema), k=2)
+    assert assigned.count() == 40 == read.value
