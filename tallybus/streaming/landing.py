@@ -38,7 +38,8 @@ def number_records(batch: DataFrame, first: int) -> DataFrame:
     starts = batch.groupBy(F.col("partition").alias("_of")).agg(F.min("offset").alias("_start"))  # a row per partition
     partitions = batch.agg(F.max("partition") + 1).scalar()
     seq = F.lit(first) + (F.col("offset") - F.col("_start")) * partitions + F.col("partition")
-    return batch.join(starts, F.col("partition") == F.col("_of")).withColumn("seq", seq.cast("bigint")).drop("_of", "_start")
+    # Joined by a shuffle, all records of a partition would go to one task.
+    return batch.join(F.broadcast(starts), F.col("partition") == F.col("_of")).withColumn("seq", seq.cast("bigint")).drop("_of", "_start")
 
 
 def start_landing(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

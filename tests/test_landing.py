@@ -4,7 +4,7 @@ import datetime as dt
 
 from tallybus.sources.kafka import to_broker
 from tallybus.streaming.core import run_until_caught_up
-from tallybus.streaming.landing import landed_messages, start_landing
+from tallybus.streaming.landing import landed_messages, number_records, start_landing
 
 T0 = dt.datetime(2026, 3, 1, 12)
 
@@ -32,3 +32,16 @@ def test_numbers_rise_with_offsets_and_runs(spark, scratch):
     assert len(set(numbers.values())) == 6 and numbers[0, 5] < numbers[0, 7] < numbers[0, 9] < numbers[0, 10]
     assert min(numbers[0, 10], numbers[1, 0]) > max(row["seq"] for row in first.values())
     assert max(numbers.values()) < 10**6
+
+
+def test_numbering_keeps_partitions_spread_over_tasks(spark):
+    """However large a topic partition is, its records don't meet in one task."""
+    batch = spark.range(20).selectExpr("0 AS partition", "id AS offset")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        numbered = number_records(batch, 100)
+        assert sorted(r["seq"] for r in numbered.collect()) == [*range(100, 120)]
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
