@@ -20,6 +20,7 @@ from tallybus.operators import requests as Q
 from tallybus.operators.words import count_ranges, lookup_counts, number_occurrences, split_words, top_words
 from tallybus.plans.common import write_table
 from tallybus.session import new_run_dir
+from tallybus.sources.files import make_folder
 from tallybus.sources.tables import read_table
 from tallybus.streaming import counts as C
 from tallybus.streaming import subscribers as S
@@ -47,6 +48,7 @@ def _file_sink(df: DataFrame, root: str, name: str, mode: str = "append") -> Non
         .format("parquet")
         .option("checkpointLocation", f"{root}/checkpoint")
         .option("path", f"{root}/sink")
+        .option("compression", "zstd")
         .trigger(availableNow=True)
         .start()
     )
@@ -288,10 +290,18 @@ def _groups(spark: SparkSession, base_dir: str, topic: str, start: str | None =
 
 
 def fanout_subscribers(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
-    """Deliver every message to each group that reads from the earliest record."""
+    """Deliver every message to each group that reads from the earliest record.
+
+    All of them receive the same, so copies are dropped once, on the way into
+    a log that every group's stream reads.
+    """
     root = _root(spark, run_folder, "fanout")
     groups = _groups(spark, base_dir, "messages", "earliest")
-    result, errors = S.serve_groups(spark, lambda: table_stream(spark, base_dir, "topic_messages"), groups, root)
+    messages = _topic(spark, base_dir, "key", "value")
+    make_folder(spark, f"{root}/messages/sink")  # stays empty for a topic without files
+    _file_sink(messages, f"{root}/messages", "fanout_messages")
+    log = lambda: spark.readStream.schema(messages.schema).parquet(f"{root}/messages/sink")
+    result, errors = S.serve_groups(spark, log, groups, f"{root}/groups", copies=False)
     if errors:
         raise RuntimeError(f"groups failed: {errors}")
     return result

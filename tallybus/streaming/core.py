@@ -44,7 +44,8 @@ def batch_writer(folder: str, fmt: str = "parquet") -> Callable[[DataFrame, int]
         target = f"{folder}/batch_id={batch_id}"
         if exists(df.sparkSession, f"{target}/_SUCCESS"):
             return
-        df.write.mode("overwrite").format(fmt).save(target)
+        packed = {"compression": "zstd"} if fmt == "parquet" else {}
+        df.write.mode("overwrite").format(fmt).options(**packed).save(target)
 
     return write
 

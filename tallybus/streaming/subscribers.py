@@ -64,13 +64,14 @@ def since_last_commit(commits: DataFrame):
     return owed
 
 
-def start_delivery(records: DataFrame, group: str, group_folder: str, id_col: str = "seq"):
+def start_delivery(records: DataFrame, group: str, group_folder: str, id_col: str = "seq", copies: bool = True):
     """Start delivering a stream of records to one group; returns the query.
 
     Records come filtered: copies share their position and append time, so
-    older ones stay out of the state that recognises copies.
+    older ones stay out of the state that recognises copies.  A stream without
+    ``copies`` needs neither that state nor a shuffle.
     """
-    out = records.dropDuplicates([id_col]).select(F.lit(group).alias("subscriber"), id_col, "key", "value")
+    out = (records.dropDuplicates([id_col]) if copies else records).select(F.lit(group).alias("subscriber"), id_col, "key", "value")
     return (
         out.writeStream.queryName(f"deliver-{group}")
         .option("checkpointLocation", f"{group_folder}/checkpoint")
@@ -85,12 +86,13 @@ def delivered(spark: SparkSession, group_folder: str) -> DataFrame:
 
 
 def serve_groups(
-    spark: SparkSession, topic_stream, groups: list[tuple[str, str, dt.datetime]], root: str, owed=since_joining
+    spark: SparkSession, topic_stream, groups: list[tuple[str, str, dt.datetime]], root: str, owed=since_joining, copies: bool = True
 ) -> tuple[DataFrame, dict[str, str]]:
     """Serve each (name, start, joined_at) group with its own concurrent stream.
 
     ``topic_stream()`` builds a fresh stream of the topic per group, and
-    ``owed`` selects what the group is to receive of it.  All
+    ``owed`` selects what the group is to receive of it; ``copies`` says
+    whether the topic may hold a record more than once.  All
     groups' queries are started before any is awaited, so they run side by
     side; a group that fails is recorded in the returned errors while the
     others carry on.  Returns what the served groups received and the errors.
@@ -100,7 +102,7 @@ def serve_groups(
     for group in groups:
         name, folder = group[0], f"{root}/{group[0]}"
         try:
-            running.append((name, folder, start_delivery(owed(topic_stream(), folder, group), name, folder)))
+            running.append((name, folder, start_delivery(owed(topic_stream(), folder, group), name, folder, copies=copies)))
         except Exception as exc:  # one group's failure must not stop the others
             errors[name] = str(exc)
     served = []

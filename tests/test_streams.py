@@ -1,6 +1,7 @@
 """Streams equal their batch answers, across micro-batches and restarts."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -197,3 +198,19 @@ def test_stream_ingest_quarantine_matches_batch(spark, sf001, scratch):
     S.stream_ingest_requests(spark, sf001, scratch)
     quarantine = spark.read.parquet(f"{scratch}/quarantine").select("request_id", "endpoint", "reason", "body")
     assert_same(quarantine, PQ.publish_request_rejects(spark, sf001).toPandas())
+
+
+def test_groups_share_one_memory_of_copies(spark, scratch):
+    """Copies are recognised once for all groups, not in a state of each."""
+    tables, root = f"{scratch}/tables", f"{scratch}/fan"
+    spark.createDataFrame(
+        [(name, "messages", "earliest", T0, 1) for name in ("a", "b")],
+        "group_name string, topic string, start string, joined_at timestamp, threads int",
+    ).write.parquet(f"{tables}/consumer_groups.parquet")
+    _append(spark, tables, SLICE_1)
+    S.fanout_subscribers(spark, tables, root)
+    _append(spark, tables, SLICE_1)
+    _append(spark, tables, SLICE_2)
+    got = sorted((r["subscriber"], r["seq"]) for r in S.fanout_subscribers(spark, tables, root).collect())
+    assert got == [(group, seq) for group in "ab" for seq in range(1, 7)]
+    assert len([*Path(root.removeprefix("file:")).rglob("checkpoint/state")]) == 1
