@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallybus.llm import packing, segmentation, tokens
+from tallybus.llm import packing, segmentation, tokens, words
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
@@ -77,3 +77,17 @@ def test_segmentations_are_distinct_whole_and_fairly_drawn():
         chance[tuple(ids)] = math.exp(log_prob)
     for ids, n in first.most_common(3):
         assert abs(n / 4000 - chance[ids]) < 0.04
+
+
+def test_a_worker_gives_freed_memory_back():
+    def used() -> int:
+        with open("/proc/self/statm") as sizes:
+            return int(sizes.read().split()[1]) * 4096
+
+    # Blocks too small to be returned one by one, with one left at the end that holds all others in place.
+    blocks = [bytes(2000) for _ in range(50_000)]
+    last = blocks.pop()
+    del blocks
+    before = used()
+    words.free_unused()
+    assert before - used() > 50_000_000 and last
