@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -54,3 +55,14 @@ def test_pieces_are_counted_as_in_whole_texts(spark):
     table = spark.createDataFrame([(t,) for t in texts], "text string")
     whole = tokens.Encoder(MODEL).ids([t for t in texts if t])
     assert segmentation.piece_counts(table, tokens.share_file(table, MODEL)) == Counter(i for ids in whole for i in ids)
+
+
+def test_lattices_take_little_more_memory_to_make_than_to_keep():
+    trie = segmentation.Trie(segmentation.Pieces(tokens.Encoder(MODEL).library, {i: 40_000 - i for i in range(300, 32_000)}))
+    words = pa.array([f" {start}{end}{k}" for start in ("counter", "inter", "under") for end in ("standing", "national") for k in range(3000)])
+    tracemalloc.start()
+    lattices = segmentation.Lattices(words, trie)
+    kept, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(lattices.roots) == len(words)
+    assert most < 2.1 * kept
