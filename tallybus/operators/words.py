running_word_counts: texts are shuffled instead of their words

Symptom: running_word_counts wrote almost six times as much shuffle data as it read from the topic.
Evidence: on 0.10 GB (730,746 messages), 408 of 586 MB were 22.8 million word rows, each sent with its record number and position to be numbered.
Fix: texts are gathered by range of record numbers and split there; only each word's count before a range still moves. Results are the same.
Effect: at 1 GB of input CPU 1485 -> 1403 s, shuffle 6.26 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 739 -> 453 MB; at 6 GB of input CPU 8224 -> 6750 s, shuffle 42.11 -> 19.73 GB, spill 9.59 -> 3.91 GB, read 5.43 -> 5.43 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 1478 -> 1091 MB; with hot keys, at 1 GB of input CPU 1383 -> 1232 s, shuffle 6.26 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 739 -> 453 MB.

@@ -13,7 +13,7 @@ or a hot key is pre-aggregated inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybus.functions.text import has_empty_word, with_tokens
@@ -105,14 +105,18 @@ def lookup_counts(probes: DataFrame, counts: DataFrame, word_col: str = "word")
 
 def count_ranges(rows: DataFrame, width: int = 1 << 16, by: str = "word") -> DataFrame:
     """How often each word (or other value of ``by``) occurs in each range of ``width`` record numbers."""
-    return rows.select(by, _range(width).alias("range")).groupBy(by, "range").agg(F.count(F.lit(1)).alias("count"))
+    return _with_range(rows, width).select(by, "range").groupBy(by, "range").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _range(width: int) -> Column:
+def _with_range(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` with the ``range`` of record numbers that each lies in; rows that have it keep it."""
+    if "range" in rows.columns:
+        return rows
     # Exact floor division in long arithmetic; coalesce makes the key non-null,
     # so no null filter is inferred on one branch of a join only and both
     # branches can share the exchange that removes copies.
-    return F.coalesce(F.expr(f"(seq - pmod(seq, {int(width)})) div {int(width)}"), F.lit(0).cast("bigint"))
+    number = F.expr(f"(seq - pmod(seq, {int(width)})) div {int(width)}")
+    return rows.withColumn("range", F.coalesce(number, F.lit(0).cast("bigint")))
 
 
 def number_occurrences(
@@ -125,18 +129,41 @@ def number_occurrences(
     (from ``count_ranges``) tells how often the word occurs in each range of
     record numbers, a window over those few rows gives the count before each
     range, and occurrences are numbered inside their range only.
+
+    Rows that come with a ``range`` must be partitioned by it; they are then
+    numbered where they are.
     """
     earlier = Window.partitionBy(by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.select(by, "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    before = ranges.select(by, "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    if "range" in rows.columns:
+        return _number_in_place(rows, before, by, order)
     inside = F.row_number().over(Window.partitionBy(by, "range").orderBy(*order))
-    numbered = rows.withColumn("range", _range(width)).join(offsets, [by, "range"])
+    numbered = _with_range(rows, width).join(before, [by, "range"])
     return numbered.select(*rows.columns, (inside + F.col("before")).cast("bigint").alias("count"))
 
 
-def running_counts(records: DataFrame, width: int = 1 << 16) -> DataFrame:
-    """Every token occurrence with its word's running count in (seq, pos) order."""
-    occurrences = split_words(records, keep=("seq",))
-    return number_occurrences(occurrences.select("word", "seq", "pos"), count_ranges(occurrences, width), width)
+def _number_in_place(rows: DataFrame, before: DataFrame, by: str, order: tuple[str, ...]) -> DataFrame:
+    # A join on two columns would shuffle rows that are partitioned by one of
+    # them; a union of two such tables stays partitioned (from Spark 4.1 on,
+    # before it they are shuffled).  The count before a range sorts ahead of
+    # the word's rows there, and the sum starts from it.
+    inside = Window.partitionBy(by, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    led = rows.unionByName(before.repartition("range"), allowMissingColumns=True)
+    numbered = led.withColumn("count", F.sum(F.coalesce("before", F.lit(1))).over(inside))
+    return numbered.where(F.col("before").isNull()).select(*rows.columns, "count")
+
+
+def running_counts(records: DataFrame, width: int = 1 << 12) -> DataFrame:
+    """Every token occurrence with its word's running count in (seq, pos) order.
+
+    Whole texts are gathered by range and split there: a text is much smaller
+    than the rows of its words.  Ranges are narrow so that they spread evenly
+    over the tasks.  Texts are put in order first, as their words are then
+    sorted with far fewer comparisons.
+    """
+    gathered = _with_range(records.select("seq", "value"), width).repartition("range").sortWithinPartitions("seq")
+    occurrences = split_words(gathered, keep=("seq", "range"))
+    return number_occurrences(occurrences, count_ranges(occurrences)).select("word", "seq", "pos", "count")
 
 
 def first_seen(records: DataFrame) -> DataFrame:

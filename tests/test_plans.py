@@ -38,6 +38,15 @@ def test_top_words_per_key_limits_before_the_shuffle(spark, sf001):
     assert any("Exchange hashpartitioning(key" in line for line in lines[final:partial])
 
 
+def test_running_counts_shuffle_texts_not_words(spark, sf001):
+    lines = plan(P.running_word_counts(spark, sf001)).splitlines()
+    numbering = next(i for i, line in enumerate(lines) if "Window" in line)
+    split = next(i for i, line in enumerate(lines) if "Generate" in line)
+    # The tree prints top-down: nothing moves between splitting the texts and numbering their words.
+    assert numbering < split
+    assert not any("Exchange" in line for line in lines[numbering:split])
+
+
 def test_registry_is_broadcast(spark, sf001):
     text = plan(PE.classified_envelopes(spark, sf001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text

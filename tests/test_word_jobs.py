@@ -71,3 +71,19 @@ def test_vocabulary_totals_edge_rows(spark):
     got = vocabulary_totals(spark.createDataFrame(rows, schema)).collect()[0]
     # '' gives the empty word once; ' a a' gives '', 'a', 'a'; 'b' gives 'b'.
     assert tuple(got) == (5, 2, 5, 3)
+
+
+def test_running_counts_go_on_from_range_to_range(spark):
+    from tallybus.operators.words import running_counts
+
+    rows = [(-3, "b a"), (0, "a a"), (1, None), (2, ""), (3, "?!"), (4, " a"), (9, "b"), (1 << 40, "a b"), (5, "A")]
+    df = spark.createDataFrame(rows, "seq bigint, value string")
+    want = [
+        ("", 2, 0, 1), ("", 4, 0, 2),
+        ("a", -3, 1, 1), ("a", 0, 0, 2), ("a", 0, 1, 3), ("a", 4, 1, 4), ("a", 5, 0, 5), ("a", 1 << 40, 0, 6),
+        ("b", -3, 0, 1), ("b", 9, 0, 2), ("b", 1 << 40, 1, 3),
+    ]
+    for width in (1, 4, 1 << 12):
+        got = running_counts(df, width)
+        assert got.columns == ["word", "seq", "pos", "count"]
+        assert sorted(tuple(r) for r in got.collect()) == want
