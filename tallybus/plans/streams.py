@@ -120,12 +120,15 @@ def stream_chat_word_counts(spark: SparkSession, base_dir: str, run_folder: str
 
 
 def stream_windowed_word_counts(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:
-    """Hourly producer-time word counts; late records update their past hour."""
+    """Hourly producer-time word counts; late records update their past hour.
+
+    A run folder whose ``checkpoint`` keeps windows with start and end is left
+    as it is; the topic is then counted anew beside it.
+    """
     root = _root(spark, run_folder, "windowed-word-counts")
     updates = C.windowed_count_updates(_topic(spark, base_dir, "value", "created_at"))
-    C.run_count_stream(updates, f"{root}/checkpoint", f"{root}/changelog", "windowed_word_counts")
-    state = C.state_table(spark, f"{root}/checkpoint", ["window", "word"])
-    return state.select(F.col("window.start").alias("window_start"), "word", "count")
+    C.run_count_stream(updates, f"{root}/starts-checkpoint", f"{root}/starts-changelog", "windowed_word_counts")
+    return C.current_counts(spark, f"{root}/starts-checkpoint", "window_start")
 
 
 def stream_running_word_counts(spark: SparkSession, base_dir: str, run_folder: str | None = None) -> DataFrame:

@@ -36,9 +36,13 @@ def word_count_updates(records: DataFrame, *group_cols: str) -> DataFrame:
 
 
 def windowed_count_updates(records: DataFrame, time_col: str = "created_at", width: str = "1 hour") -> DataFrame:
-    """Streaming counts per (window of ``time_col``, word), windows never closed."""
-    tokens = words_only(records.select(time_col, "value"), keep=(time_col,))
-    return tokens.groupBy(F.window(time_col, width).alias("window"), "word").agg(F.count(F.lit(1)).alias("count"))
+    """Streaming counts per (``window_start`` of ``time_col``, word), windows never closed.
+
+    A window is kept by its start only: state and shuffle hold a row for every
+    word of every window, and the end would make each of them longer.
+    """
+    starts = records.select(F.window(time_col, width).start.alias("window_start"), "value")
+    return word_count_updates(starts, "window_start")
 
 
 def start_count_stream(

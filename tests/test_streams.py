@@ -11,6 +11,7 @@ from tallybus.plans import records as PR
 from tallybus.plans import streams as S
 from tallybus.plans import words as PW
 from tallybus.sources.files import subfolders
+from tallybus.streaming.core import state_table
 
 SQL_STREAMS = [
     ("word_count_stream", PW.WORD_COUNTS_SQL),
@@ -130,6 +131,21 @@ def test_running_counts_carry_across_restarts(spark, scratch):
     )
 
 
+def test_windowed_counts_keep_only_the_start_of_an_hour(spark, scratch):
+    tables, root = f"{scratch}/tables", f"{scratch}/windowed"
+    _append(spark, tables, [(1, "u1", "a b a", 0), (2, "u2", "a", 70)])
+    S.stream_windowed_word_counts(spark, tables, root)
+    _append(spark, tables, [(1, "u1", "a b a", 0), (3, None, "A", 1), (4, "u1", None, 2)])
+    undated = [(5, 0, 5, "u1", "a", None, T0)]
+    spark.createDataFrame(undated, SCHEMA).write.mode("append").parquet(f"{tables}/topic_messages.parquet")
+    got = sorted(tuple(r) for r in S.stream_windowed_word_counts(spark, tables, root).collect())
+    hour = lambda h: dt.datetime(2026, 3, 1, h)
+    # Minute 0 was created 5 seconds earlier, in the hour before.
+    assert got == [(hour(11), "a", 2), (hour(11), "b", 1), (hour(12), "a", 1), (hour(13), "a", 1)]
+    state = state_table(spark, f"{root}/starts-checkpoint", ["window_start", "word"])
+    assert state.schema["window_start"].dataType.typeName() == "timestamp"
+
+
 def test_dedupe_stream_drops_late_copies(spark, scratch):
     tables, root = f"{scratch}/tables", f"{scratch}/dedupe"
     _append(spark, tables, SLICE_1)
